@@ -177,3 +177,51 @@ def leverage(fit: LinearFit, columns: Sequence[str] | None = None) -> Column:
             if v != 0.0:
                 expr = expr + F.lit(v) * d[a] * d[b]
     return expr
+
+
+def grouped_ols(df: DataFrame, outcome: str, predictors: Sequence[str], group_col: str,
+                term_names: Sequence[str] | None = None, min_rows: int = 0) -> DataFrame:
+    """One least-squares fit per group, solved on the executors.
+
+    A grouped moments aggregate reduces every group to one row of sufficient
+    statistics; ``applyInPandas`` then solves each group's small system where
+    that row lives, so the number of groups never matters to the driver.
+    Returns (group, term, estimate, n, r_squared); estimates are NULL for
+    aliased terms and for groups with fewer than ``min_rows`` rows.
+    """
+    import pandas as pd
+
+    from strata.operators.moments import _to_moments, moments_frame
+
+    cols = [outcome, *predictors]
+    names = list(term_names) if term_names is not None else ["(Intercept)", *predictors]
+    mom = moments_frame(df, cols, [group_col])
+    p = len(cols)
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for _, r in pdf.iterrows():
+            m = _to_moments(r, p)
+            n = int(m.n)
+            if n < min_rows or n == 0:
+                est = [None] * len(names)
+                r2 = None
+            else:
+                fit = ols_from_moments(m, predictors, 0)
+                est = [fit.intercept] + [None if np.isnan(b) else float(b) for b in fit.coef]
+                r2 = 1.0 - fit.rss / fit.tss if fit.tss > 0 else None
+            for nm, e in zip(names, est):
+                out.append((r[group_col], nm, e, n, r2))
+        return pd.DataFrame(out, columns=[group_col, "term", "estimate", "n", "r_squared"])
+
+    gtype = dict(df.dtypes)[group_col]
+    schema_str = f"{group_col} {gtype}, term string, estimate double, n bigint, r_squared double"
+    return mom.groupBy(group_col).applyInPandas(solve, schema_str)
+
+
+def fit_linear_cols(df: DataFrame, outcome: str, predictors: Sequence[str]) -> LinearFit:
+    """``ols_fit`` over rows where the outcome and every predictor are present."""
+    cond = F.col(outcome).isNotNull()
+    for c in predictors:
+        cond = cond & F.col(c).isNotNull()
+    return ols_fit(df.filter(cond), outcome, predictors)
