@@ -162,22 +162,34 @@ def knn_class_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     folds = _fold_table(train, FOLD_SEED)
     ana, ass, feats = _resample_frames(train, folds, RANKS, ["label"])
     kmax = max(K_GRID)
+    truth = ass.select("resample_id", "unit_id", F.col("label").alias("truth"))
     parts = []
     for p in POWERS:
         nb = grid_knn(ass.drop("label"), ana, feats, kmax, power=p, group_cols=["resample_id"], payload=["label"])
-        nb = nb.persist()
-        truth = ass.select("resample_id", "unit_id", F.col("label").alias("truth"))
-        for k in K_GRID:
-            v = _vote(nb, k, len(feats), ["resample_id"]).join(truth, ["resample_id", "unit_id"])
-            cells = M.confusion_cells(v, "pred_class", "truth", EVENT, ["resample_id"])
-            parts.append(cells.select("*", F.lit(k).alias("k"), F.lit(p).alias("power")))
-    cells = parts[0]
-    for x in parts[1:]:
-        cells = cells.unionByName(x)
+        votes = _vote_many(nb, K_GRID, len(feats), ["resample_id"]).join(truth, ["resample_id", "unit_id"])
+        cells = M.confusion_cells(votes, "pred_class", "truth", EVENT, ["resample_id", "k"])
+        parts.append(cells.withColumn("power", F.lit(p)))
+    cells = parts[0].unionByName(parts[1])
     cols = M.class_metric_columns()
     return cells.select("resample_id", "k", "power", cols["accuracy"].alias("accuracy"), cols["kap"].alias("kap"))
 
 
+def _vote_many(nb: DataFrame, ks: Sequence[int], dim: int, group_cols: Sequence[str]) -> DataFrame:
+    """Optimal-weight votes for several k in one pass: each neighbour row is
+    expanded to the candidate k values that include it (a fan-out bounded by
+    the number of candidates) and the weights are looked up by (k, rank)."""
+    table = {k * 1000 + i + 1: w for k in ks for i, w in enumerate(optimal_weights(k, dim))}
+    wmap = F.create_map(*[x for kk, w in table.items() for x in (F.lit(kk), F.lit(w))])
+    karr = F.array(*[F.lit(k) for k in ks])
+    ex = nb.select(*group_cols, "unit_id", "rank", "label",
+                   F.explode(F.filter(karr, lambda k: k >= F.col("rank"))).alias("k"))
+    wexpr = wmap[F.col("k") * 1000 + F.col("rank")]
+    s = ex.groupBy(*group_cols, "unit_id", "k").agg(
+        F.sum(F.when(F.col("label") == EVENT, wexpr).otherwise(0.0)).alias("_wd"), F.sum(wexpr).alias("_wt"))
+    return s.select(*group_cols, "unit_id", "k",
+                    F.when(F.col("_wd") >= F.col("_wt") - F.col("_wd"), F.lit("Democracy")).otherwise(F.lit("Other")).alias("pred_class"))
+
+
 def _curve(per_fold: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     long = M.long_format(per_fold, [*params, "resample_id"], list(metrics), "metric", "value")
     agg = long.filter(F.col("value").isNotNull()).groupBy(*params, "metric").agg(
