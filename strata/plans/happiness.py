@@ -355,3 +355,185 @@ def happiness_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.persist()
     fit = fit_ols(rows.filter("is_train"), OUTCOME, [*PREDICTORS, *names])
     return rows.filter(~F.col("is_train")).select("unit_id", fit.prediction().alias("pred"))
+
+
+# ---------------------------------------------------------------- partial least squares
+
+def _pls_rows(spark, data_dir):
+    """Complete units with training flag h(10, unit_id) mod 5 <> 0."""
+    return modulo_split(wellbeing_complete_cases(spark, data_dir), TUNING_SEED, "unit_id", 5, [0])
+
+
+def _pls_fit(spark, data_dir, comps):
+    from strata.operators.pls import fit_pls
+
+    rows = _pls_rows(spark, data_dir).persist()
+    m = collect_moments(rows.filter("is_train"), [OUTCOME, *PREDICTORS])[()]
+    return rows, fit_pls(m, PREDICTORS, comps)
+
+
+def pls_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the first two PLS components for every complete unit."""
+    rows, fit = _pls_fit(spark, data_dir, 2)
+    names = ["pls1", "pls2"]
+    cols = fit.score_exprs(min(2, fit.n_components), names)
+    cols += [F.lit(None).cast("double").alias(nm) for nm in names[len(cols):]]
+    return rows.select("unit_id", *cols)
+
+
+def _loadings_frame(spark, fit) -> DataFrame:
+    rows = [(a + 1, t, float(fit.weights[j, a])) for a in range(fit.n_components) for j, t in enumerate(fit.terms)]
+    return small_frame(spark, rows, schema(("component", I), ("term", S), ("value", D)))
+
+
+def top_k_per_group(df: DataFrame, group: str, value: str, k: int, rank_col: str = "rank_in_component") -> DataFrame:
+    """Rows whose |value| ranks within the top k of their group, ties kept
+    (``rank`` gives tied rows the same rank)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(group).orderBy(F.abs(F.col(value)).desc())
+    return df.withColumn(rank_col, F.rank().over(w).cast("int")).filter(F.col(rank_col) <= k)
+
+
+def pls_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per component, the predictors with the 5 largest |weights|, ties kept."""
+    _, fit = _pls_fit(spark, data_dir, len(PREDICTORS))
+    return top_k_per_group(_loadings_frame(spark, fit), "component", "value", 5)
+
+
+def _tuning_folds(spark, data_dir):
+    train = tuning_train(spark, data_dir)
+    folds = repeated_vfold(train, 20, "unit_id", 10, 3).persist()
+    return folds
+
+
+def _fold_moments(folds: DataFrame):
+    cols = [OUTCOME, *PREDICTORS]
+    parts = collect_moments(folds, cols, ["repeat", "fold"])
+    sets = []
+    for (r, f), held in parts.items():
+        others = [m for (rr, ff), m in parts.items() if rr == r and ff != f]
+        sets.append(((r, f), Moments.combine(others), held))
+    return sets
+
+
+def happiness_pls_tuned_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Component count chosen by 3 x 10-fold CV from per-fold moments (one
+    aggregate for all 30 resamples and 6 candidates), refit, tested."""
+    from strata.operators.pls import fit_pls, held_out_fit
+
+    folds = _tuning_folds(spark, data_dir)
+    sets = _fold_moments(folds)
+    scores: dict[int, list[float]] = {k: [] for k in range(1, 7)}
+    for _, ana, held in sets:
+        fit = fit_pls(ana, PREDICTORS, 6)
+        for k in range(1, 7):
+            if k <= fit.n_components:
+                b0, beta = fit.coefficients(k)
+                rsq, _ = held_out_fit(held, b0, beta)
+                if rsq is not None:
+                    scores[k].append(rsq)
+    stats = {}
+    for k, v in scores.items():
+        if v:
+            arr = np.array(v)
+            se = float(arr.std(ddof=1) / math.sqrt(len(v))) if len(v) > 1 else None
+            stats[k] = (float(arr.mean()), len(v), se)
+        else:
+            stats[k] = (None, 0, None)
+    best = max((k for k in stats if stats[k][0] is not None), key=lambda k: (stats[k][0], -k), default=None)
+    split = stratified_split(spark, data_dir, TUNING_SEED, TUNING_PROP).persist()
+    full = collect_moments(split.filter("is_train"), [OUTCOME, *PREDICTORS])[()]
+    final = fit_pls(full, PREDICTORS, 6)
+    test_rsq = test_rmse = None
+    if best is not None:
+        test = split.filter(~F.col("is_train")).withColumn("pred", final.prediction(min(best, final.n_components)))
+        mrow = test.agg(*regression_aggregates(OUTCOME, "pred")).collect()[0]
+        test_rsq, test_rmse = mrow["rsq"], mrow["rmse"]
+    rows = []
+    for k in range(1, 7):
+        mean, n, se = stats[k]
+        is_best = k == best
+        rows.append((k, mean, n, se, is_best, test_rsq if is_best else None, test_rmse if is_best else None))
+    result = small_frame(spark, rows, schema(("num_comp", I), ("mean_rsq", D), ("n_folds", L), ("std_err", D),
+                                             ("is_best", B), ("test_rsq", D), ("test_rmse", D)))
+    return {
+        "result": result,
+        "folds": folds.select("unit_id", "repeat", "fold"),
+        "loadings": _loadings_frame(spark, final),
+    }
+
+
+def happiness_pls_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated choice of the PLS component count for happiness."""
+    return happiness_pls_tuned_outputs(spark, data_dir)["result"]
+
+
+# ---------------------------------------------------------------- elastic net
+
+def elastic_net(spark: SparkSession, data_dir: str, penalty: float = 0.01, mixture: float = 1.0) -> DataFrame:
+    """Penalised coefficients on the original scale at a given penalty and mixture."""
+    from strata.operators.penalized import fit_elastic_net
+
+    rows = modulo_train(spark, data_dir)
+    m = collect_moments(rows.filter("is_train"), [OUTCOME, *PREDICTORS])[()]
+    fit = fit_elastic_net(m, PREDICTORS, penalty, mixture)
+    out = [("(Intercept)", fit.intercept, penalty)] + [(t, float(b), penalty) for t, b in zip(PREDICTORS, fit.coef)]
+    return small_frame(spark, out, schema(("term", S), ("estimate", D), ("penalty", D)))
+
+
+PENALTIES = [1e-10, 10 ** -7.5, 1e-5, 10 ** -2.5, 1.0]
+MIXTURES = [0.05, 0.2875, 0.525, 0.7625, 1.0]
+
+
+def happiness_elastic_net_tuned_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """25 (penalty, mixture) candidates scored on 30 resamples from one
+    per-fold moments aggregate, best refit and tested."""
+    from strata.operators.penalized import fit_elastic_net
+    from strata.operators.pls import held_out_fit
+
+    folds = _tuning_folds(spark, data_dir)
+    sets = _fold_moments(folds)
+    grid = [(pen, mix) for pen in PENALTIES for mix in MIXTURES]
+    stats = {}
+    for pen, mix in grid:
+        vals = []
+        for _, ana, held in sets:
+            f = fit_elastic_net(ana, PREDICTORS, pen, mix)
+            rsq, _ = held_out_fit(held, f.intercept, f.coef)
+            if rsq is not None:
+                vals.append(rsq)
+        if vals:
+            arr = np.array(vals)
+            se = float(arr.std(ddof=1) / math.sqrt(len(vals))) if len(vals) > 1 else None
+            stats[(pen, mix)] = (float(arr.mean()), len(vals), se)
+        else:
+            stats[(pen, mix)] = (None, 0, None)
+    valid = [c for c in grid if stats[c][0] is not None]
+    best = max(valid, key=lambda c: (stats[c][0], c[0], c[1])) if valid else None
+    split = stratified_split(spark, data_dir, TUNING_SEED, TUNING_PROP).persist()
+    test_rsq = test_rmse = None
+    coef_rows = []
+    if best is not None:
+        full = collect_moments(split.filter("is_train"), [OUTCOME, *PREDICTORS])[()]
+        f = fit_elastic_net(full, PREDICTORS, *best)
+        pred = F.lit(f.intercept)
+        for b, c in zip(f.coef, PREDICTORS):
+            pred = pred + F.lit(float(b)) * F.col(c)
+        mrow = split.filter(~F.col("is_train")).withColumn("pred", pred).agg(*regression_aggregates(OUTCOME, "pred")).collect()[0]
+        test_rsq, test_rmse = mrow["rsq"], mrow["rmse"]
+        coef_rows = [("(Intercept)", f.intercept, best[0])] + [(t, float(b), best[0]) for t, b in zip(PREDICTORS, f.coef)]
+    rows = []
+    for c in grid:
+        mean, n, se = stats[c]
+        isb = c == best
+        rows.append((c[0], c[1], mean, n, se, isb, test_rsq if isb else None, test_rmse if isb else None))
+    result = small_frame(spark, rows, schema(("penalty", D), ("mixture", D), ("mean_rsq", D), ("n_folds", L),
+                                             ("std_err", D), ("is_best", B), ("test_rsq", D), ("test_rmse", D)))
+    coefs = small_frame(spark, coef_rows, schema(("term", S), ("estimate", D), ("penalty", D)))
+    return {"result": result, "coefficients": coefs, "folds": folds.select("unit_id", "repeat", "fold")}
+
+
+def happiness_elastic_net_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated penalty and mixture of the penalised happiness model."""
+    return happiness_elastic_net_tuned_outputs(spark, data_dir)["result"]
