@@ -252,3 +252,204 @@ def wage_cubic_polynomial_outputs(spark: SparkSession, data_dir: str) -> dict[st
 def wage_cubic_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out metrics of wage as a cubic polynomial of age."""
     return wage_cubic_polynomial_outputs(spark, data_dir)["result"]
+
+
+# ---------------------------------------------------------------- education + spline models
+
+EDU_DIGITS = [2, 3, 4, 5]
+EDU_TERMS = [f"edu{d}" for d in EDU_DIGITS]
+
+
+def _edu_rows(spark, data_dir) -> DataFrame:
+    """Modelling rows with the education digit (rows without one dropped) and
+    its indicators (digit 1 is the baseline)."""
+    rows = _modelling_rows(spark, data_dir).withColumn("edu", education_digit("education"))
+    rows = rows.filter(F.col("edu").isNotNull())
+    return rows.select("*", *[(F.col("edu") == d).cast("double").alias(n) for d, n in zip(EDU_DIGITS, EDU_TERMS)])
+
+
+def _edu_split(spark, data_dir) -> DataFrame:
+    rows = _edu_rows(spark, data_dir)
+    return hash_split(quartile_strata(rows, "wage"), WAGE_SEED, "resp_id", 0.75, ["stratum"])
+
+
+def _spline_design(train: DataFrame, df_age: int, df_year: int):
+    age = fit_natural_spline(train, "age", df_age)
+    year = fit_natural_spline(train, "year", df_year)
+    an = [f"age_ns{i}" for i in range(1, age.df + 1)]
+    yn = [f"year_ns{i}" for i in range(1, year.df + 1)]
+    return age, year, an, yn
+
+
+def wage_additive_model_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    split = _edu_split(spark, data_dir).persist()
+    train = split.filter("is_train")
+    age, year, an, yn = _spline_design(train, 5, 1)
+    feats = split.select("*", *age.exprs(F.col("age"), an), *year.exprs(F.col("year"), yn)).persist()
+    terms = [*EDU_TERMS, *an, *yn]
+    fit = fit_linear_cols(feats.filter("is_train"), "wage", terms)
+
+    def contribution(names):
+        e = F.lit(0.0)
+        for nm in names:
+            j = terms.index(nm)
+            if j in fit.kept:
+                e = e + F.lit(float(fit.coef[j])) * F.col(nm)
+        return e
+
+    parts = []
+    tr = feats.filter("is_train")
+    for term, var, names in [("education", "edu", EDU_TERMS), ("age", "age", an), ("year", "year", yn)]:
+        c = contribution(names)
+        mean_c = tr.agg(F.avg(c)).collect()[0][0]
+        per_value = tr.groupBy(var).agg(F.first(c).alias("_c"))
+        parts.append(per_value.select(F.lit(term).alias("term"), F.col(var).cast("double").alias("x"),
+                                      (F.col("_c") - F.lit(mean_c)).alias("effect")))
+    effects = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    test = feats.filter(~F.col("is_train")).withColumn("pred", fit.prediction())
+    agg = test.agg(*regression_aggregates("wage", "pred"))
+    metrics = long_format(agg, ["n"], ["rmse", "rsq", "mae"]).select("metric", "estimate", F.col("n").cast("long"))
+    return {"result": effects, "test_metrics": metrics}
+
+
+def wage_additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centred effect of each term (education, age spline, linear year) at
+    every distinct training value of its variable."""
+    return wage_additive_model_outputs(spark, data_dir)["result"]
+
+
+SPLINE_DFS = [1, 2, 3, 4, 5]
+
+
+def _union_probs(dfs) -> list[float]:
+    return sorted({j / d for d in dfs for j in range(0, d + 1)})
+
+
+def _candidate_map(knots_by_p: dict[float, float], lo: float, hi: float, d: int, union: list[float]):
+    """Rows of the linear map from the shared basis [t, P_u ...] of one
+    variable to the natural-spline basis with d df (knots at j/d quantiles,
+    repeats dropped). Returns a (n_cols x (1 + len(union))) matrix."""
+    width = hi - lo if hi > lo else 1.0
+    vals = sorted({knots_by_p[round(j / d, 12)] for j in range(0, d + 1)})
+    kk = [(v - lo) / width for v in vals]
+    # position in the shared basis of each distinct knot value
+    pos = {}
+    for i, u in enumerate(union):
+        v = knots_by_p[u]
+        pos.setdefault(v, i)
+    K = len(kk)
+    rows = [np.eye(1 + len(union))[0]]
+    if K > 2:
+        def dvec(j):
+            v = np.zeros(1 + len(union))
+            v[1 + pos[vals[j]]] += 1.0 / (kk[K - 1] - kk[j])
+            v[1 + pos[vals[K - 1]]] -= 1.0 / (kk[K - 1] - kk[j])
+            return v
+        last = dvec(K - 2)
+        for j in range(0, K - 2):
+            rows.append(dvec(j) - last)
+    return np.array(rows)
+
+
+def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of freedom of age and year splines chosen by 3 x 10-fold CV.
+
+    Knots depend on each analysis set, so every resample gets its own
+    boundary and quantile knots (distributed exact quantiles grouped by
+    resample). All 25 candidates' bases are linear maps of one shared basis
+    per variable (x and (x - k)^3_+ at every knot any candidate uses), so one
+    grouped moments aggregate over (resample, analysis/assessment) serves
+    every candidate; fits and held-out rsq then come from p x p matrices.
+    """
+    from strata.operators.linear import ols_from_moments
+    from strata.operators.moments import Moments, collect_moments
+    from strata.operators.pls import held_out_fit
+    from strata.operators.splits import repeated_vfold
+
+    split = _edu_split(spark, data_dir).persist()
+    train = split.filter("is_train")
+    folds = repeated_vfold(train.select("resp_id", "wage", "age", "year", *EDU_TERMS), 20, "resp_id", 10, 3)
+    folds = folds.withColumn("resample_id", ((F.col("repeat") - 1) * 10).cast("int")).persist()
+    # Analysis rows of resample (r, f): rows of repeat r outside fold f.
+    ana = folds.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.lit(10)), lambda f: f != F.col("fold"))).alias("_f"))
+    ana = ana.withColumn("resample_id", F.col("resample_id") + F.col("_f")).drop("_f")
+    ass = folds.withColumn("resample_id", F.col("resample_id") + F.col("fold"))
+    union = _union_probs(SPLINE_DFS)
+    knots = {}
+    for var in ("age", "year"):
+        q = exact_quantiles(ana, var, union, ["resample_id"]).collect()
+        for r in q:
+            knots.setdefault((int(r["resample_id"]), var), {})[round(r["p"], 12)] = float(r["q"])
+    kn_rows = []
+    for rid in sorted({k[0] for k in knots}):
+        row = [rid]
+        for var in ("age", "year"):
+            kb = knots[(rid, var)]
+            lo, hi = kb[0.0], kb[1.0]
+            width = hi - lo if hi > lo else 1.0
+            row += [lo, width] + [(kb[round(u, 12)] - lo) / width for u in union]
+        kn_rows.append(tuple(row))
+    fields = [("resample_id", "int")]
+    for var in ("age", "year"):
+        fields += [(f"{var}_lo", "double"), (f"{var}_w", "double")] + [(f"{var}_k{i}", "double") for i in range(len(union))]
+    kn = spark.createDataFrame(kn_rows, ", ".join(f"{n} {t}" for n, t in fields))
+
+    def shared(df):
+        df = df.join(F.broadcast(kn), "resample_id")
+        cols = []
+        for var in ("age", "year"):
+            t = (F.col(var).cast("double") - F.col(f"{var}_lo")) / F.col(f"{var}_w")
+            cols.append(t.alias(f"{var}_t"))
+            cols += [F.pow(F.greatest(t - F.col(f"{var}_k{i}"), F.lit(0.0)), 3).alias(f"{var}_P{i}") for i in range(len(union))]
+        return df.select("resample_id", "wage", *EDU_TERMS, *cols)
+
+    basis_cols = ["wage", *EDU_TERMS]
+    for var in ("age", "year"):
+        basis_cols += [f"{var}_t"] + [f"{var}_P{i}" for i in range(len(union))]
+    both = shared(ana).withColumn("_role", F.lit(0)).unionByName(shared(ass).withColumn("_role", F.lit(1)))
+    mom = collect_moments(both, basis_cols, ["resample_id", "_role"])
+    nb = len(union) + 1
+    results = {}
+    for da in SPLINE_DFS:
+        for dy in SPLINE_DFS:
+            vals = []
+            for rid in sorted({k[0] for k in mom}):
+                a_m, h_m = mom.get((rid, 0)), mom.get((rid, 1))
+                if a_m is None or h_m is None:
+                    continue
+                kb_a, kb_y = knots[(rid, "age")], knots[(rid, "year")]
+                Ma = _candidate_map({round(u, 12): kb_a[round(u, 12)] for u in union}, kb_a[0.0], kb_a[1.0], da, [round(u, 12) for u in union])
+                My = _candidate_map({round(u, 12): kb_y[round(u, 12)] for u in union}, kb_y[0.0], kb_y[1.0], dy, [round(u, 12) for u in union])
+                p_all = len(basis_cols)
+                A = np.zeros((1 + len(EDU_TERMS) + Ma.shape[0] + My.shape[0], p_all))
+                A[0, 0] = 1.0
+                for i in range(len(EDU_TERMS)):
+                    A[1 + i, 1 + i] = 1.0
+                o = 1 + len(EDU_TERMS)
+                A[o:o + Ma.shape[0], 1 + len(EDU_TERMS):1 + len(EDU_TERMS) + nb] = Ma
+                A[o + Ma.shape[0]:, 1 + len(EDU_TERMS) + nb:] = My
+                am = Moments(a_m.n, A @ a_m.mean, A @ a_m.cross @ A.T)
+                hm = Moments(h_m.n, A @ h_m.mean, A @ h_m.cross @ A.T)
+                fit = ols_from_moments(am, [f"c{i}" for i in range(A.shape[0] - 1)])
+                beta = np.nan_to_num(fit.coef)
+                rsq, _ = held_out_fit(hm, fit.intercept, beta)
+                if rsq is not None:
+                    vals.append(rsq)
+            results[(da, dy)] = (float(np.mean(vals)) if vals else None, len(vals))
+    valid = [c for c in results if results[c][0] is not None]
+    best = max(valid, key=lambda c: (results[c][0], -c[0], -c[1])) if valid else None
+    test_rsq = None
+    if best is not None:
+        age, year, an, yn = _spline_design(train, *best)
+        feats = split.select("*", *age.exprs(F.col("age"), an), *year.exprs(F.col("year"), yn))
+        terms = [*EDU_TERMS, *an, *yn]
+        fit = fit_linear_cols(feats.filter("is_train"), "wage", terms)
+        m = feats.filter(~F.col("is_train")).withColumn("pred", fit.prediction()).agg(
+            *regression_aggregates("wage", "pred")).collect()[0]
+        test_rsq = m["rsq"]
+    rows = [(da, dy, results[(da, dy)][0], results[(da, dy)][1], (da, dy) == best,
+             test_rsq if (da, dy) == best else None) for da in SPLINE_DFS for dy in SPLINE_DFS]
+    from strata.plans.common import B, I
+
+    return small_frame(spark, rows, schema(("df_age", I), ("df_year", I), ("mean_rsq", D), ("n_folds", L),
+                                           ("is_best", B), ("test_rsq", D)))
