@@ -195,6 +195,9 @@ def grouped_ols(df: DataFrame, outcome: str, predictors: Sequence[str], group_co
 
     cols = [outcome, *predictors]
     names = list(term_names) if term_names is not None else ["(Intercept)", *predictors]
+    from strata.session import ship_package
+
+    ship_package(df.sparkSession)
     mom = moments_frame(df, cols, [group_col])
     p = len(cols)
 

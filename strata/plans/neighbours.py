@@ -324,6 +324,9 @@ def democracy_index_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     ass = withst.filter(F.col("fold") == F.col("_f")).select("resample_id", "unit_id", *z, F.col("demindx22").alias("truth"))
     feats = [f"z_{c}" for c in RANKS]
     kmax = max(REG_K)
+    from strata.session import ship_package
+
+    ship_package(spark)
     sums = []
     for p in POWERS:
         nb = grid_knn(ass, ana, feats, kmax + 1, power=p, group_cols=["resample_id"], payload=["y"])
