@@ -112,3 +112,81 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fit_logistic(train, "y", RANKS)
     train.unpersist()
     return fit.coefficient_table(spark)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LABELLED_UNITS = """
+WITH g AS (
+  SELECT unit_id, regime,
+    CASE WHEN regime IN ('Full Democracy', 'Flawed Democracy') THEN 'Democracy'
+         WHEN regime IS NOT NULL THEN 'Other' END AS label,
+    CASE WHEN isnan(goveff) OR lower(goveff::VARCHAR) LIKE '%nan%' THEN NULL ELSE goveff END AS goveff,
+    CASE WHEN isnan(stability) OR lower(stability::VARCHAR) LIKE '%nan%' THEN NULL ELSE stability END AS stability,
+    CASE WHEN isnan(ruleoflaw) OR lower(ruleoflaw::VARCHAR) LIKE '%nan%' THEN NULL ELSE ruleoflaw END AS ruleoflaw,
+    CASE WHEN isnan(gdppercap) OR lower(gdppercap::VARCHAR) LIKE '%nan%' THEN NULL ELSE gdppercap END AS gdppercap
+  FROM governance
+), s AS (
+  SELECT unit_id, label AS truth, CASE WHEN goveff >= 50 THEN 'Democracy' ELSE 'Other' END AS prediction, goveff
+  FROM g WHERE label IS NOT NULL AND goveff IS NOT NULL
+), cells AS (
+  SELECT count(*) FILTER (WHERE prediction = 'Democracy' AND truth = 'Democracy')::DOUBLE AS tp,
+         count(*) FILTER (WHERE prediction = 'Democracy' AND truth = 'Other')::DOUBLE AS fp,
+         count(*) FILTER (WHERE prediction = 'Other' AND truth = 'Democracy')::DOUBLE AS fn,
+         count(*) FILTER (WHERE prediction = 'Other' AND truth = 'Other')::DOUBLE AS tn,
+         count(*) AS n FROM s
+)
+"""
+
+DEMOCRACY_LABEL_SQL = _LABELLED_UNITS + "SELECT unit_id, label FROM g"
+
+INCOME_LOG10_SQL = _LABELLED_UNITS + "SELECT unit_id, CASE WHEN gdppercap > 0 THEN log10(gdppercap) END AS logpcgdp FROM g"
+
+STAND_IN_CONFUSION_SQL = _LABELLED_UNITS + """
+SELECT p.l AS prediction, t.l AS truth, count(s.unit_id) AS n
+FROM (VALUES ('Democracy'), ('Other')) p(l) CROSS JOIN (VALUES ('Democracy'), ('Other')) t(l)
+LEFT JOIN s ON s.prediction = p.l AND s.truth = t.l GROUP BY p.l, t.l
+"""
+
+STAND_IN_ACCURACY_KAPPA_SQL = _LABELLED_UNITS + """
+, m AS (SELECT (tp + tn) / n AS acc,
+    ((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn)) / (n * n) AS pe, n FROM cells)
+SELECT * FROM (VALUES ('accuracy'), ('kap')) v(metric),
+LATERAL (SELECT CASE WHEN v.metric = 'accuracy' THEN acc ELSE (acc - pe) / (1 - pe) END AS estimate, n FROM m)
+"""
+
+STAND_IN_SUMMARY_SQL = _LABELLED_UNITS + """
+, m AS (SELECT tp, fp, fn, tn, tp + fp + fn + tn AS n,
+    tp / nullif(tp + fn, 0) AS sens, tn / nullif(tn + fp, 0) AS spec,
+    tp / nullif(tp + fp, 0) AS ppv, tn / nullif(tn + fn, 0) AS npv FROM cells)
+, r AS (SELECT (tp + tn) / n AS accuracy,
+    ((tp + tn) / n - ((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn)) / (n * n))
+      / (1 - ((tp + fp) * (tp + fn) + (fn + tn) * (fp + tn)) / (n * n)) AS kap,
+    sens, spec, ppv, npv,
+    (tp * tn - fp * fn) / nullif(sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn)), 0) AS mcc,
+    sens + spec - 1 AS j_index, (sens + spec) / 2 AS bal_accuracy, (tp + fp) / n AS detection_prevalence,
+    ppv AS precision, sens AS recall, 2 * ppv * sens / nullif(ppv + sens, 0) AS f_meas FROM m)
+UNPIVOT r ON COLUMNS(*) INTO NAME metric VALUE estimate
+"""
+
+GOVEFF_AUC_SQL = _LABELLED_UNITS + """
+, pos AS (SELECT goveff FROM s WHERE truth = 'Democracy'), neg AS (SELECT goveff FROM s WHERE truth = 'Other')
+SELECT (SELECT sum(CASE WHEN p.goveff > q.goveff THEN 1.0 WHEN p.goveff = q.goveff THEN 0.5 ELSE 0 END)
+        FROM pos p, neg q) / ((SELECT count(*) FROM pos) * (SELECT count(*) FROM neg)) AS auc,
+  (SELECT count(*) FROM pos) AS n_event, (SELECT count(*) FROM neg) AS n_other
+"""
+
+LABEL_STRATIFIED_SPLIT_SQL = _LABELLED_UNITS + """
+, l AS (SELECT unit_id, label, ('0x' || substr(md5(concat_ws(':', '1561', unit_id)), 1, 13))::BIGINT AS h
+        FROM g WHERE label IS NOT NULL)
+SELECT unit_id, label, row_number() OVER (PARTITION BY label ORDER BY h, unit_id)
+  <= floor(0.75 * count(*) OVER (PARTITION BY label)) AS is_train FROM l
+"""
+
+RANK_STANDARDISATION_SQL = _LABELLED_UNITS + """
+, t AS (SELECT *, ('0x' || substr(md5(concat_ws(':', '1561', unit_id)), 1, 13))::BIGINT % 4 <> 0 AS is_train FROM g)
+, m AS (SELECT avg(stability) AS ms, stddev_samp(stability) AS ss, avg(goveff) AS mg, stddev_samp(goveff) AS sg,
+        avg(ruleoflaw) AS mr, stddev_samp(ruleoflaw) AS sr FROM t WHERE is_train)
+SELECT unit_id, is_train, (stability - ms) / ss AS stability, (goveff - mg) / sg AS goveff,
+  (ruleoflaw - mr) / sr AS ruleoflaw FROM t, m
+"""

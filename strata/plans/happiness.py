@@ -537,3 +537,41 @@ def happiness_elastic_net_tuned_outputs(spark: SparkSession, data_dir: str) -> d
 def happiness_elastic_net_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated penalty and mixture of the penalised happiness model."""
     return happiness_elastic_net_tuned_outputs(spark, data_dir)["result"]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COMPLETE_UNITS = """
+WITH wb AS (
+  SELECT DISTINCT unit_id,
+    CASE WHEN isnan(happiness) OR lower(happiness::VARCHAR) LIKE '%nan%' THEN NULL ELSE happiness END AS happiness,
+    CASE WHEN isnan(logpercapgdp) OR lower(logpercapgdp::VARCHAR) LIKE '%nan%' THEN NULL ELSE logpercapgdp END AS logpercapgdp,
+    CASE WHEN isnan(socialsupport) OR lower(socialsupport::VARCHAR) LIKE '%nan%' THEN NULL ELSE socialsupport END AS socialsupport,
+    CASE WHEN isnan(healthylifeexpectancy) OR lower(healthylifeexpectancy::VARCHAR) LIKE '%nan%' THEN NULL ELSE healthylifeexpectancy END AS healthylifeexpectancy,
+    CASE WHEN isnan(freedom) OR lower(freedom::VARCHAR) LIKE '%nan%' THEN NULL ELSE freedom END AS freedom,
+    CASE WHEN isnan(generosity) OR lower(generosity::VARCHAR) LIKE '%nan%' THEN NULL ELSE generosity END AS generosity,
+    CASE WHEN isnan(perceptionsofcorruption) OR lower(perceptionsofcorruption::VARCHAR) LIKE '%nan%' THEN NULL ELSE perceptionsofcorruption END AS perceptionsofcorruption
+  FROM wellbeing
+), cc AS (
+  SELECT *, ('0x' || substr(md5(concat_ws(':', '2922', unit_id)), 1, 13))::BIGINT AS h
+  FROM wb WHERE happiness IS NOT NULL AND logpercapgdp IS NOT NULL AND socialsupport IS NOT NULL
+    AND healthylifeexpectancy IS NOT NULL AND freedom IS NOT NULL AND generosity IS NOT NULL
+    AND perceptionsofcorruption IS NOT NULL
+), q AS (SELECT quantile_cont(happiness, [0.25, 0.5, 0.75]) AS b FROM cc)
+, st AS (SELECT cc.*, ((happiness > b[1])::INT + (happiness > b[2])::INT + (happiness > b[3])::INT) AS stratum
+         FROM cc, q)
+, sp AS (SELECT *, row_number() OVER (PARTITION BY stratum ORDER BY h, unit_id)
+                   <= floor(0.6 * count(*) OVER (PARTITION BY stratum)) AS is_train FROM st)
+"""
+
+HAPPINESS_STRATIFIED_SPLIT_SQL = _COMPLETE_UNITS + "SELECT unit_id, stratum, is_train FROM sp"
+
+HAPPINESS_SPLIT_SIZES_SQL = _COMPLETE_UNITS + """
+SELECT stratum, count(*) FILTER (WHERE is_train) AS n_train, count(*) FILTER (WHERE NOT is_train) AS n_test
+FROM sp GROUP BY ROLLUP (stratum)
+"""
+
+HAPPINESS_RANDOM_SPLIT_SQL = _COMPLETE_UNITS + """
+, r AS (SELECT unit_id, ('0x' || substr(md5(concat_ws(':', '1560', unit_id)), 1, 13))::BIGINT AS h1 FROM cc)
+SELECT unit_id, row_number() OVER (ORDER BY h1, unit_id) <= floor(0.6 * count(*) OVER ()) AS is_train FROM r
+"""

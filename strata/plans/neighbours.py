@@ -432,3 +432,47 @@ def democracy_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "unit_id", F.when(p >= 0.5, F.lit("Democracy")).otherwise(F.lit("Other")).alias("pred_class"),
         p.alias("pred_Democracy"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SCALED_RANKS = """
+WITH g AS (
+  SELECT unit_id, CASE WHEN isnan(stability) OR lower(stability::VARCHAR) LIKE '%nan%' THEN NULL ELSE stability END AS stability,
+    CASE WHEN isnan(goveff) OR lower(goveff::VARCHAR) LIKE '%nan%' THEN NULL ELSE goveff END AS goveff,
+    CASE WHEN isnan(ruleoflaw) OR lower(ruleoflaw::VARCHAR) LIKE '%nan%' THEN NULL ELSE ruleoflaw END AS ruleoflaw FROM governance
+), r AS (
+  SELECT *, ('0x' || substr(md5(concat_ws(':', '1561', unit_id)), 1, 13))::BIGINT % 4 <> 0 AS is_train
+  FROM g WHERE stability IS NOT NULL AND goveff IS NOT NULL AND ruleoflaw IS NOT NULL
+), m AS (SELECT avg(stability) AS ms, stddev_samp(stability) AS ss, avg(goveff) AS mg, stddev_samp(goveff) AS sg,
+         avg(ruleoflaw) AS mr, stddev_samp(ruleoflaw) AS sr FROM r WHERE is_train)
+, z AS (SELECT unit_id, is_train, (stability - ms) / ss AS a, (goveff - mg) / sg AS b, (ruleoflaw - mr) / sr AS c
+        FROM r, m)
+"""
+
+NEAREST_TRAINING_UNITS_SQL = _SCALED_RANKS + """
+, pairs AS (
+  SELECT q.unit_id, p.power, t.unit_id AS neighbour_id,
+    CASE WHEN p.power = 1 THEN abs(q.a - t.a) + abs(q.b - t.b) + abs(q.c - t.c)
+         ELSE sqrt(pow(q.a - t.a, 2) + pow(q.b - t.b, 2) + pow(q.c - t.c, 2)) END AS distance
+  FROM z q JOIN z t ON NOT q.is_train AND t.is_train, (VALUES (1), (2)) p(power)
+)
+SELECT unit_id, power, rank, neighbour_id, distance FROM (
+  SELECT *, row_number() OVER (PARTITION BY unit_id, power ORDER BY distance, neighbour_id) AS rank FROM pairs)
+WHERE rank <= 6
+"""
+
+CLOSE_UNIT_PAIRS_SQL = """
+WITH g AS (
+  SELECT unit_id, CASE WHEN isnan(stability) OR lower(stability::VARCHAR) LIKE '%nan%' THEN NULL ELSE stability END AS a,
+    CASE WHEN isnan(goveff) OR lower(goveff::VARCHAR) LIKE '%nan%' THEN NULL ELSE goveff END AS b,
+    CASE WHEN isnan(ruleoflaw) OR lower(ruleoflaw::VARCHAR) LIKE '%nan%' THEN NULL ELSE ruleoflaw END AS c FROM governance
+), r AS (SELECT * FROM g WHERE a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL)
+SELECT * FROM (
+  SELECT x.unit_id AS unit_a, y.unit_id AS unit_b, p.power,
+    CASE WHEN p.power = 1 THEN abs(x.a - y.a) + abs(x.b - y.b) + abs(x.c - y.c)
+         ELSE sqrt(pow(x.a - y.a, 2) + pow(x.b - y.b, 2) + pow(x.c - y.c, 2)) END AS distance
+  FROM r x JOIN r y ON x.unit_id < y.unit_id AND abs(x.a - y.a) <= 1 AND abs(x.b - y.b) <= 1
+    AND abs(x.c - y.c) <= 1, (VALUES (1), (2)) p(power)
+) WHERE distance <= 1.0
+"""

@@ -453,3 +453,101 @@ def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return small_frame(spark, rows, schema(("df_age", I), ("df_year", I), ("mean_rsq", D), ("n_folds", L),
                                            ("is_best", B), ("test_rsq", D)))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CURRENT_RESPONDENTS = """
+WITH raw AS (
+  SELECT resp_id, area_code, interview_ts, received_ts, year, age, maritl, education, jobclass, health, health_ins,
+    CASE WHEN isnan(wage) OR lower(wage::VARCHAR) LIKE '%nan%' THEN NULL ELSE wage END AS wage,
+    CASE WHEN isnan(logwage) OR lower(logwage::VARCHAR) LIKE '%nan%' THEN NULL ELSE logwage END AS logwage
+  FROM wage_survey
+), cur AS (
+  SELECT * FROM raw QUALIFY row_number() OVER (PARTITION BY resp_id ORDER BY received_ts DESC, wage DESC NULLS LAST,
+    interview_ts DESC, area_code DESC NULLS LAST, year DESC NULLS LAST, age DESC NULLS LAST,
+    maritl DESC NULLS LAST, education DESC NULLS LAST, jobclass DESC NULLS LAST, health DESC NULLS LAST,
+    health_ins DESC NULLS LAST, logwage DESC NULLS LAST) = 1
+)
+"""
+
+CURRENT_WAGE_TABLE_SQL = _CURRENT_RESPONDENTS + """
+SELECT resp_id, area_code, interview_ts, received_ts, year,
+  CASE WHEN age BETWEEN 15 AND 99 THEN age END AS age, trim(maritl) AS maritl,
+  CASE lower(trim(education)) WHEN '1. no diploma' THEN '1. No Diploma' WHEN '2. secondary' THEN '2. Secondary'
+    WHEN '3. some tertiary' THEN '3. Some Tertiary' WHEN '4. bachelor' THEN '4. Bachelor'
+    WHEN '5. postgraduate' THEN '5. Postgraduate' ELSE trim(education) END AS education,
+  trim(jobclass) AS jobclass, trim(health) AS health, trim(health_ins) AS health_ins, wage,
+  CASE WHEN wage > 0 THEN ln(wage) END AS logwage
+FROM cur
+"""
+
+CURRENT_WAGE_ROWS_SQL = _CURRENT_RESPONDENTS + "SELECT * FROM cur"
+
+def _nan_free_rows(table: str, columns: list[tuple[str, bool]]) -> str:
+    """SELECT of a table with NaN doubles read as NULL (so exact copies compare equal)."""
+    cols = [f"CASE WHEN isnan({c}) OR lower({c}::VARCHAR) LIKE '%nan%' THEN NULL ELSE {c} END AS {c}" if is_double else c
+            for c, is_double in columns]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+def _table_columns(name: str) -> list[tuple[str, bool]]:
+    from strata.sources.tables import SCHEMAS
+
+    return [(f.name, f.dataType.typeName() == "double") for f in SCHEMAS[name].fields]
+
+
+KEY_VIOLATIONS_SQL = f"""
+WITH w AS (SELECT unit_id AS k, c FROM (SELECT *, count(*) AS c FROM ({_nan_free_rows('wellbeing', _table_columns('wellbeing'))}) GROUP BY ALL)),
+g AS (SELECT unit_id AS k, c FROM (SELECT *, count(*) AS c FROM ({_nan_free_rows('governance', _table_columns('governance'))}) GROUP BY ALL)),
+s AS (SELECT resp_id AS k, c FROM (SELECT *, count(*) AS c FROM ({_nan_free_rows('wage_survey', _table_columns('wage_survey'))}) GROUP BY ALL)),
+u AS (SELECT 'wellbeing' AS table_name, k, c FROM w UNION ALL SELECT 'governance', k, c FROM g
+      UNION ALL SELECT 'wage_survey', k, c FROM s)
+SELECT table_name, k AS key_value, sum(c) AS n_rows, count(*) AS n_distinct FROM u
+GROUP BY table_name, k HAVING sum(c) >= 2 OR k IS NULL
+"""
+
+EDUCATION_MEDIAN_ORDER_SQL = _CURRENT_RESPONDENTS + """
+, l AS (SELECT trim(education) AS level, median(wage) AS median_wage, count(*) AS n FROM cur
+        WHERE wage IS NOT NULL AND education IS NOT NULL GROUP BY 1)
+SELECT level, median_wage, n, row_number() OVER (ORDER BY median_wage, level) AS position FROM l
+"""
+
+WAGE_AREA_PROFILE_SQL = _CURRENT_RESPONDENTS + """
+SELECT area_code, count(*) AS n, count(*) - count(wage) AS n_missing_wage, avg(wage) AS mean_wage,
+  stddev_samp(wage) AS sd_wage, quantile_cont(wage, 0.25) AS p25, quantile_cont(wage, 0.5) AS p50,
+  quantile_cont(wage, 0.75) AS p75, avg(age) AS mean_age
+FROM cur GROUP BY area_code
+"""
+
+EDUCATION_INDICATORS_SQL = _CURRENT_RESPONDENTS + """
+, t AS (SELECT resp_id, trim(education) AS level,
+        ('0x' || substr(md5(concat_ws(':', '1671', resp_id)), 1, 13))::BIGINT % 4 <> 0 AS is_train FROM cur)
+, lv AS (SELECT level, row_number() OVER (ORDER BY level) AS i FROM (SELECT DISTINCT level FROM t
+         WHERE is_train AND level IS NOT NULL))
+SELECT t.resp_id, t.level,
+  CASE WHEN lv.i IS NOT NULL AND (SELECT count(*) FROM lv) >= 2 THEN (lv.i = 2)::DOUBLE END AS edu_1,
+  CASE WHEN lv.i IS NOT NULL AND (SELECT count(*) FROM lv) >= 3 THEN (lv.i = 3)::DOUBLE END AS edu_2,
+  CASE WHEN lv.i IS NOT NULL AND (SELECT count(*) FROM lv) >= 4 THEN (lv.i = 4)::DOUBLE END AS edu_3,
+  CASE WHEN lv.i IS NOT NULL AND (SELECT count(*) FROM lv) >= 5 THEN (lv.i = 5)::DOUBLE END AS edu_4
+FROM t LEFT JOIN lv ON t.level = lv.level
+"""
+
+STREAM_AREA_YEAR_SUMMARY_SQL = _CURRENT_RESPONDENTS + """
+SELECT area_code, year, count(*) AS n, count(wage) AS n_wage, avg(wage) AS mean_wage, stddev_samp(wage) AS sd_wage
+FROM cur GROUP BY area_code, year
+"""
+
+DELIVERED_MISSING_COUNTS_SQL = """
+WITH c AS (SELECT count(*) AS n_rows,
+  count(*) - count(resp_id) AS resp_id, count(*) - count(area_code) AS area_code,
+  count(*) - count(interview_ts) AS interview_ts, count(*) - count(received_ts) AS received_ts,
+  count(*) - count(year) AS year, count(*) - count(age) AS age, count(*) - count(maritl) AS maritl,
+  count(*) - count(education) AS education, count(*) - count(jobclass) AS jobclass,
+  count(*) - count(health) AS health, count(*) - count(health_ins) AS health_ins,
+  count(*) FILTER (WHERE wage IS NULL OR isnan(wage) OR lower(wage::VARCHAR) LIKE '%nan%') AS wage,
+  count(*) FILTER (WHERE logwage IS NULL OR isnan(logwage) OR lower(logwage::VARCHAR) LIKE '%nan%') AS logwage, count(*) - count(comment) AS comment
+  FROM wage_survey)
+SELECT column_name, n_rows, n_missing, 100.0 * n_missing / n_rows AS pct_missing
+FROM (UNPIVOT c ON COLUMNS(* EXCLUDE (n_rows)) INTO NAME column_name VALUE n_missing)
+"""

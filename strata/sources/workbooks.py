@@ -75,3 +75,23 @@ def write_workbook_rows(df: DataFrame, path: str) -> None:
     """Write typed rows partitioned by workbook (reruns replace the same workbooks)."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("workbook_id").parquet(path))
+
+
+# Reference statement (DuckDB) for the typed rows, used by the tests.
+WORKBOOK_ROWS_SQL = """
+WITH c AS (SELECT DISTINCT ON (workbook_id, sheet, row_num, col_num) * FROM sheet_cells WHERE sheet_pos = 1),
+h AS (SELECT workbook_id, upper(trim(cell_text)) AS name, min(col_num) AS col_num FROM c WHERE row_num = 1
+      GROUP BY 1, 2),
+d AS (SELECT c.workbook_id, c.row_num, h.name,
+        CASE WHEN lower(trim(c.cell_text)) IN ('', 'n/a', '..', 'na', '-') THEN NULL ELSE trim(c.cell_text) END AS v
+      FROM c LEFT JOIN h ON c.workbook_id = h.workbook_id AND c.col_num = h.col_num WHERE c.row_num > 1),
+n AS (SELECT *, CASE WHEN regexp_full_match(v, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                     THEN v::DOUBLE END AS x FROM d)
+SELECT workbook_id, row_num,
+  max(v) FILTER (WHERE name = 'COUNTRY') AS country, max(v) FILTER (WHERE name = 'REGIME') AS regime,
+  max(x) FILTER (WHERE name = 'DEMINDX22') AS demindx22, max(x) FILTER (WHERE name = 'STABILITY') AS stability,
+  max(x) FILTER (WHERE name = 'GOVEFF') AS goveff, max(x) FILTER (WHERE name = 'RULEOFLAW') AS ruleoflaw,
+  max(x) FILTER (WHERE name = 'GDPPERCAP') AS gdppercap, max(x) FILTER (WHERE name = 'GINI') AS gini,
+  max(x) FILTER (WHERE name = 'POP21') AS pop21, max(x) FILTER (WHERE name = 'LITERACY') AS literacy
+FROM n GROUP BY workbook_id, row_num
+"""

@@ -104,7 +104,7 @@ class WageUpsertJob:
         mean = F.when(nw > 0, F.col("s") / nw)
         var = F.when(nw > 1, (F.col("ss") - F.col("s") * F.col("s") / nw) / (nw - 1))
         return s.select(*SUMMARY_KEYS, F.col("n").cast("long"), F.col("n_wage").cast("long"), mean.alias("mean_wage"),
-                        F.sqrt(F.greatest(var, F.lit(0.0))).alias("sd_wage"))
+                        F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_wage"))
 
 
 def missing_counts_stream(stream: DataFrame) -> DataFrame:
