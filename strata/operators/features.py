@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.metrics import safe_corr
+
 
 # ---------------------------------------------------------------- normalisation
 
@@ -191,7 +193,7 @@ def pairwise_correlations(train: DataFrame, cols: Sequence[str]) -> np.ndarray:
     p = len(cols)
     for i in range(p):
         for j in range(i + 1, p):
-            aggs.append(F.corr(cols[i], cols[j]).alias(f"r{i}_{j}"))
+            aggs.append(safe_corr(F.col(cols[i]), F.col(cols[j])).alias(f"r{i}_{j}"))
     row = train.agg(*aggs).collect()[0] if aggs else None
     out = np.eye(p)
     for i in range(p):

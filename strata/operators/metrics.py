@@ -18,6 +18,15 @@ def long_format(df: DataFrame, id_cols: Sequence[str], value_cols: Sequence[str]
     return df.select(*id_cols, F.inline(F.array(*structs)))
 
 
+def safe_corr(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both are present; NULL (never an
+    error) when either side is constant or there are no such rows."""
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
+    den = F.sqrt(F.var_pop(x) * F.var_pop(y))
+    return F.when(den > 0, F.try_divide(F.covar_pop(x, y), den))
+
+
 def regression_aggregates(truth: str, estimate: str) -> list[Column]:
     """rmse, rsq (squared Pearson correlation, NULL when either side is
     constant or fewer than two rows) and mae, plus the row count n."""
@@ -26,7 +35,7 @@ def regression_aggregates(truth: str, estimate: str) -> list[Column]:
     ok = (F.count(F.lit(1)) >= 2) & (F.var_pop(y) > 0) & (F.var_pop(p) > 0)
     return [
         F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.when(ok, F.pow(F.corr(y, p), 2)).alias("rsq"),
+        F.when(ok, F.pow(safe_corr(y, p), 2)).alias("rsq"),
         F.avg(F.abs(e)).alias("mae"),
         F.count(F.lit(1)).alias("n"),
     ]
