@@ -15,9 +15,13 @@ from pyspark.sql import types as T
 from strata.functions.distributions import f_upper, t_two_sided
 from strata.operators.moments import Moments
 
-# Relative tolerance below which a predictor counts as a linear combination of
-# earlier ones (the usual pivoting tolerance of least-squares QR fits).
-ALIAS_TOL = 1e-7
+# A predictor counts as a linear combination of earlier ones when its residual
+# sum of squares on them is below ALIAS_TOL times its own. QR fits usually
+# test the norm ratio against 1e-7 (1e-14 on sums of squares); moments in
+# double precision cannot resolve that far, so the test is set at 1e-10, well
+# above rounding for exact duplicates and below genuine near-collinearity of
+# spline bases.
+ALIAS_TOL = 1e-10
 
 COEF_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
