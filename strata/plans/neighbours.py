@@ -244,10 +244,12 @@ def democracy_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 REG_K = list(range(1, 76))
 
 
-def _score_candidates(kmax: int, kernels: Sequence[str], dim: int):
+def _score_candidates(kmax: int, kernels: Sequence[str], dims: dict[int, int]):
     """Per group of (resample, power) neighbour lists, the sums needed for
     rmse and rsq of every (k, kernel) candidate, computed with NumPy over the
-    whole group at once (queries x neighbours arrays)."""
+    whole group at once (queries x neighbours arrays). ``dims`` gives each
+    resample's number of predictors kept, the dimension of the 'optimal'
+    weights."""
     ks = np.arange(1, kmax + 1)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -271,7 +273,7 @@ def _score_candidates(kmax: int, kernels: Sequence[str], dim: int):
                 dn = np.where(np.isnan(dn), np.nanmax(dist, axis=1), dn)
                 d = dist[:, :k]
                 if kernel == "optimal":
-                    w = np.tile(np.array(optimal_weights(int(k), dim)), (nq, 1))
+                    w = np.tile(np.array(optimal_weights(int(k), dims[r])), (nq, 1))
                 else:
                     u = np.clip(d / np.maximum(dn, 1e-6)[:, None], U_MIN, U_MAX)
                     w = kernel_weight_np(kernel, u, int(k))
@@ -308,11 +310,11 @@ def democracy_index_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
             sd = np.sqrt(np.diag(mm.cross) / (mm.n - 1))
             corr = mm.cross / np.sqrt(np.outer(np.diag(mm.cross), np.diag(mm.cross)))
             keep, _ = correlation_filter_plan(corr, RANKS, 0.9)
-            kept_sets.append(sum(keep))
+            kept_sets.append(((r - 1) * 10 + f, int(sum(keep))))
             # a dropped predictor gets scale 0, so it adds nothing to distances
             inv = [float(1.0 / s) if (kp and s > 0) else 0.0 for s, kp in zip(sd, keep)]
             stats.append((r, f, (r - 1) * 10 + f, *[float(x) for x in mm.mean], *inv))
-    dim = int(round(np.median(kept_sets)))
+    dims = dict(kept_sets)
     st_schema = schema(("repeat", I), ("_f", I), ("resample_id", I),
                        *[(f"_m{i}", D) for i in range(3)], *[(f"_s{i}", D) for i in range(3)])
     st = small_frame(spark, stats, st_schema)
@@ -330,7 +332,7 @@ def democracy_index_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
         nb = grid_knn(ass, ana, feats, kmax + 1, power=p, group_cols=["resample_id"], payload=["y"])
         nb = nb.join(ass.select("resample_id", "unit_id", "truth"), ["resample_id", "unit_id"]).withColumn("power", F.lit(p))
         sums.append(nb.groupBy("resample_id", "power").applyInPandas(
-            _score_candidates(kmax, KERNELS, dim),
+            _score_candidates(kmax, KERNELS, dims),
             "resample_id int, power int, k int, kernel string, n long, sse double, sy double, sp double, syy double, spp double, syp double",
         ))
     cand = sums[0].unionByName(sums[1])
