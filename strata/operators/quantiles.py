@@ -44,7 +44,19 @@ def exact_quantiles(
         F.percentile_approx("_v", step, 4 * n_buckets).alias("_bounds"),
         F.sum("_c").alias("_n"),
     )
-    c2 = counts.join(bounds, "_gk").select(
+    if g:
+        c2 = counts.join(bounds, "_gk")
+    else:
+        # one group: its bounds and size are a few numbers, applied as literals
+        row = bounds.collect()
+        if not row:
+            return df.sparkSession.createDataFrame([], "p double, q double, n bigint")
+        row = row[0]
+        bounds = bounds.sparkSession.createDataFrame(
+            [(0, [float(x) for x in row["_bounds"]], int(row["_n"]))], "_gk int, _bounds array<double>, _n bigint")
+        c2 = counts.withColumn("_bounds", F.array(*[F.lit(float(x)) for x in row["_bounds"]]).cast("array<double>")) \
+            .withColumn("_n", F.lit(int(row["_n"])))
+    c2 = c2.select(
         "_gk", "_v", "_c", "_n", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))).alias("_bkt")
     )
     tot = c2.groupBy("_gk", "_bkt").agg(F.sum("_c").alias("_bc"))

@@ -118,10 +118,15 @@ def running_sums(
     gkey = F.struct(*[F.col(c) for c in g]) if g else F.lit(0)
     base = df.withColumn("_gk", gkey)
     step = [i / n_buckets for i in range(1, n_buckets)]
-    bounds = base.groupBy("_gk").agg(F.percentile_approx(F.col(order_col).cast("double"), step, 4 * n_buckets).alias("_bounds"))
-    b = base.join(bounds, "_gk").withColumn(
-        "_bkt", F.size(F.filter("_bounds", lambda x: x < F.col(order_col).cast("double")))
-    ).drop("_bounds")
+    sketch = F.percentile_approx(F.col(order_col).cast("double"), step, 4 * n_buckets)
+    if g:
+        bounds = base.groupBy("_gk").agg(sketch.alias("_bounds"))
+        b = base.join(bounds, "_gk")
+    else:
+        # one group: the bucket bounds are a short list, applied as a literal
+        row = base.agg(sketch.alias("_bounds")).collect()[0]
+        b = base.withColumn("_bounds", F.array(*[F.lit(float(x)) for x in (row["_bounds"] or [])]).cast("array<double>"))
+    b = b.withColumn("_bkt", F.size(F.filter("_bounds", lambda x: x < F.col(order_col).cast("double")))).drop("_bounds")
     tot = b.groupBy("_gk", "_bkt").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     run = Window.partitionBy("_gk").orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offs = tot.select("_gk", "_bkt", *[F.coalesce(F.sum(f"_t_{c}").over(run), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])

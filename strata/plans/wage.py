@@ -27,9 +27,13 @@ WAGE_SEED = 1671
 EDU_NAMES = ["edu_1", "edu_2", "edu_3", "edu_4"]
 
 
-def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+# Columns the modelling and profiling jobs read from the current rows.
+MODEL_FIELDS = ["area_code", "year", "age", "education", "wage"]
+
+
+def current_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = MODEL_FIELDS) -> DataFrame:
     """Current delivery per respondent with values as stored (NaN wage as NULL)."""
-    return current_wage_rows(spark, data_dir)
+    return current_wage_rows(spark, data_dir, columns)
 
 
 def _with_train(df: DataFrame) -> DataFrame:

@@ -40,9 +40,18 @@ def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.withColumn("wage", nan_to_null("wage")).withColumn("logwage", nan_to_null("logwage"))
 
 
-def current_wage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current delivery per respondent, values as stored (no label cleaning)."""
-    return latest_per_respondent(raw_deliveries(spark, data_dir)).select(*OUTPUT_COLUMNS)
+def current_wage_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Current delivery per respondent, values as stored (no label cleaning).
+
+    ``columns`` narrows the carried columns to what a job needs, so the
+    grouped maximum shuffles only those (the ordering keys are always used).
+    """
+    raw = raw_deliveries(spark, data_dir)
+    if columns is not None:
+        keep = ["resp_id", *_ORDER_FIELDS, *[c for c in columns if c not in _ORDER_FIELDS and c != "resp_id"]]
+        raw = raw.select(*keep)
+        return latest_per_respondent(raw).select(*[c for c in OUTPUT_COLUMNS if c in keep])
+    return latest_per_respondent(raw).select(*OUTPUT_COLUMNS)
 
 
 def clean_wage_labels(df: DataFrame) -> DataFrame:
