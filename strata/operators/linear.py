@@ -16,12 +16,12 @@ from strata.functions.distributions import f_upper, t_two_sided
 from strata.operators.moments import Moments
 
 # A predictor counts as a linear combination of earlier ones when its residual
-# sum of squares on them is below ALIAS_TOL times its own. QR fits usually
-# test the norm ratio against 1e-7 (1e-14 on sums of squares); moments in
-# double precision cannot resolve that far, so the test is set at 1e-10, well
-# above rounding for exact duplicates and below genuine near-collinearity of
-# spline bases.
-ALIAS_TOL = 1e-10
+# sum of squares on them is below ALIAS_TOL times its own (on the unit-diagonal
+# scaled matrix). QR fits usually test the norm ratio against 1e-7, i.e. 1e-14
+# on sums of squares; the moments are accurate to a few units of 1e-15, so the
+# test sits at 1e-13: exact duplicates fall far below it, while valid but
+# ill-conditioned spline columns (ratios near 1e-10) are kept.
+ALIAS_TOL = 1e-13
 
 COEF_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()),
@@ -138,19 +138,29 @@ def _coef_row(name, est, se, dfr):
 
 def ols_from_moments(m: Moments, terms: Sequence[str], y_index: int = 0) -> LinearFit:
     """Least squares with intercept of column ``y_index`` on the other columns of
-    ``m`` (given in ``terms`` order)."""
+    ``m`` (given in ``terms`` order).
+
+    The centred cross-product matrix is first scaled to unit diagonal, so the
+    solve only meets the collinearity of the predictors, not their units
+    (spline and polynomial columns can differ in scale by many orders).
+    """
     p_all = len(m.mean)
     xi = [i for i in range(p_all) if i != y_index]
     cxx = m.cross[np.ix_(xi, xi)]
     cxy = m.cross[xi, y_index]
     tss = float(m.cross[y_index, y_index])
-    kept = independent_columns(cxx)
+    sc = np.sqrt(np.clip(np.diag(cxx), 0.0, None))
+    sc = np.where(sc > 0, sc, 1.0)
+    rxx = cxx / np.outer(sc, sc)
+    rxy = cxy / sc
+    kept = independent_columns(rxx)
     coef = np.full(len(xi), np.nan)
     if kept:
-        ck = cxx[np.ix_(kept, kept)]
-        inv = np.linalg.inv(ck)
-        b = inv @ cxy[kept]
+        rk = rxx[np.ix_(kept, kept)]
+        inv_r = np.linalg.inv(rk)
+        b = (inv_r @ rxy[kept]) / sc[kept]
         coef[kept] = b
+        inv = inv_r / np.outer(sc[kept], sc[kept])
         rss = max(tss - float(cxy[kept] @ b), 0.0)
     else:
         inv = np.zeros((0, 0))

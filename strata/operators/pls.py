@@ -100,7 +100,8 @@ def held_out_fit(m: Moments, intercept: float, beta: np.ndarray, y_index: int =
     mean_pred = intercept + float(m.mean[xi] @ beta)
     mse = (cyy - 2 * cov + vp) / m.n + (m.mean[y_index] - mean_pred) ** 2
     rmse = float(np.sqrt(max(mse, 0.0)))
-    scale = max(abs(cyy), 1e-300)
-    if m.n < 2 or cyy <= 0 or vp <= 1e-14 * scale * max(float(beta @ beta), 1e-300):
+    # Predictions are constant when every slope is zero (a fully penalised
+    # fit) or the held-out rows do not vary along the fitted direction.
+    if m.n < 2 or cyy <= 0 or not np.any(beta != 0) or vp <= 1e-24 * cyy:
         return None, rmse
     return float(cov * cov / (vp * cyy)), rmse

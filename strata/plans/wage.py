@@ -329,30 +329,39 @@ def _union_probs(dfs) -> list[float]:
     return sorted({j / d for d in dfs for j in range(0, d + 1)})
 
 
-def _candidate_map(knots_by_p: dict[float, float], lo: float, hi: float, d: int, union: list[float]):
-    """Rows of the linear map from the shared basis [t, P_u ...] of one
-    variable to the natural-spline basis with d df (knots at j/d quantiles,
-    repeats dropped). Returns a (n_cols x (1 + len(union))) matrix."""
-    width = hi - lo if hi > lo else 1.0
-    vals = sorted({knots_by_p[round(j / d, 12)] for j in range(0, d + 1)})
-    kk = [(v - lo) / width for v in vals]
-    # position in the shared basis of each distinct knot value
-    pos = {}
-    for i, u in enumerate(union):
-        v = knots_by_p[u]
-        pos.setdefault(v, i)
-    K = len(kk)
-    rows = [np.eye(1 + len(union))[0]]
-    if K > 2:
-        def dvec(j):
-            v = np.zeros(1 + len(union))
-            v[1 + pos[vals[j]]] += 1.0 / (kk[K - 1] - kk[j])
-            v[1 + pos[vals[K - 1]]] -= 1.0 / (kk[K - 1] - kk[j])
-            return v
-        last = dvec(K - 2)
-        for j in range(0, K - 2):
-            rows.append(dvec(j) - last)
-    return np.array(rows)
+def _spline_columns(var: str, union: list[float], dfs: list[int]) -> tuple[list, dict[int, list[str]]]:
+    """Per-row natural-spline basis columns of ``var`` for every df in ``dfs``,
+    from per-resample knot columns ``<var>_k<i>`` (the quantiles in ``union``)
+    and boundary columns ``<var>_lo``/``<var>_w``. A repeated knot makes two
+    equal columns and a knot on the boundary a zero column; the least-squares
+    solve drops both as aliased, which is the same as dropping the knot."""
+    idx = {round(u, 12): i for i, u in enumerate(union)}
+    t = (F.col(var).cast("double") - F.col(f"{var}_lo")) / F.col(f"{var}_w")
+    cols = [t.alias(f"{var}_t")]
+    names = {}
+
+    def kn(p):
+        return F.col(f"{var}_k{idx[round(p, 12)]}")
+
+    def pos3(e):
+        return F.pow(F.greatest(e, F.lit(0.0)), 3)
+
+    for d in dfs:
+        names[d] = [f"{var}_t"]
+        if d < 2:
+            continue
+        top = kn(1.0)
+
+        def dj(p):
+            den = top - kn(p)
+            return F.when(den > 0, (pos3(t - kn(p)) - pos3(t - top)) / den).otherwise(F.lit(0.0))
+
+        last = dj((d - 1) / d)
+        for j in range(0, d - 1):
+            nm = f"{var}_d{d}_{j}"
+            cols.append((dj(j / d) - last).alias(nm))
+            names[d].append(nm)
+    return cols, names
 
 
 def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -360,10 +369,11 @@ def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Knots depend on each analysis set, so every resample gets its own
     boundary and quantile knots (distributed exact quantiles grouped by
-    resample). All 25 candidates' bases are linear maps of one shared basis
-    per variable (x and (x - k)^3_+ at every knot any candidate uses), so one
-    grouped moments aggregate over (resample, analysis/assessment) serves
-    every candidate; fits and held-out rsq then come from p x p matrices.
+    resample), broadcast as a table of one row per resample. Every row
+    carries the basis columns of all five df of each variable, so one grouped
+    moments aggregate over (resample, analysis/assessment) serves all 25
+    candidates: each candidate's moments are a sub-block, its fit and
+    held-out rsq come from those small matrices.
     """
     from strata.operators.linear import ols_from_moments
     from strata.operators.moments import Moments, collect_moments
@@ -397,46 +407,30 @@ def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     for var in ("age", "year"):
         fields += [(f"{var}_lo", "double"), (f"{var}_w", "double")] + [(f"{var}_k{i}", "double") for i in range(len(union))]
     kn = spark.createDataFrame(kn_rows, ", ".join(f"{n} {t}" for n, t in fields))
-
-    def shared(df):
-        df = df.join(F.broadcast(kn), "resample_id")
-        cols = []
-        for var in ("age", "year"):
-            t = (F.col(var).cast("double") - F.col(f"{var}_lo")) / F.col(f"{var}_w")
-            cols.append(t.alias(f"{var}_t"))
-            cols += [F.pow(F.greatest(t - F.col(f"{var}_k{i}"), F.lit(0.0)), 3).alias(f"{var}_P{i}") for i in range(len(union))]
-        return df.select("resample_id", "wage", *EDU_TERMS, *cols)
-
-    basis_cols = ["wage", *EDU_TERMS]
-    for var in ("age", "year"):
-        basis_cols += [f"{var}_t"] + [f"{var}_P{i}" for i in range(len(union))]
-    both = shared(ana).withColumn("_role", F.lit(0)).unionByName(shared(ass).withColumn("_role", F.lit(1)))
-    mom = collect_moments(both, basis_cols, ["resample_id", "_role"])
-    nb = len(union) + 1
+    age_cols, age_names = _spline_columns("age", union, SPLINE_DFS)
+    year_cols, year_names = _spline_columns("year", union, SPLINE_DFS)
+
+    def basis(df):
+        return df.join(F.broadcast(kn), "resample_id").select("resample_id", "wage", *EDU_TERMS, *age_cols, *year_cols)
+
+    all_cols = ["wage", *EDU_TERMS]
+    for nm in [*[n for d in SPLINE_DFS for n in age_names[d]], *[n for d in SPLINE_DFS for n in year_names[d]]]:
+        if nm not in all_cols:
+            all_cols.append(nm)
+    both = basis(ana).withColumn("_role", F.lit(0)).unionByName(basis(ass).withColumn("_role", F.lit(1)))
+    mom = collect_moments(both, all_cols, ["resample_id", "_role"])
+    pos = {c: i for i, c in enumerate(all_cols)}
     results = {}
     for da in SPLINE_DFS:
         for dy in SPLINE_DFS:
+            sel = [pos[c] for c in ["wage", *EDU_TERMS, *age_names[da], *year_names[dy]]]
             vals = []
             for rid in sorted({k[0] for k in mom}):
                 a_m, h_m = mom.get((rid, 0)), mom.get((rid, 1))
                 if a_m is None or h_m is None:
                     continue
-                kb_a, kb_y = knots[(rid, "age")], knots[(rid, "year")]
-                Ma = _candidate_map({round(u, 12): kb_a[round(u, 12)] for u in union}, kb_a[0.0], kb_a[1.0], da, [round(u, 12) for u in union])
-                My = _candidate_map({round(u, 12): kb_y[round(u, 12)] for u in union}, kb_y[0.0], kb_y[1.0], dy, [round(u, 12) for u in union])
-                p_all = len(basis_cols)
-                A = np.zeros((1 + len(EDU_TERMS) + Ma.shape[0] + My.shape[0], p_all))
-                A[0, 0] = 1.0
-                for i in range(len(EDU_TERMS)):
-                    A[1 + i, 1 + i] = 1.0
-                o = 1 + len(EDU_TERMS)
-                A[o:o + Ma.shape[0], 1 + len(EDU_TERMS):1 + len(EDU_TERMS) + nb] = Ma
-                A[o + Ma.shape[0]:, 1 + len(EDU_TERMS) + nb:] = My
-                am = Moments(a_m.n, A @ a_m.mean, A @ a_m.cross @ A.T)
-                hm = Moments(h_m.n, A @ h_m.mean, A @ h_m.cross @ A.T)
-                fit = ols_from_moments(am, [f"c{i}" for i in range(A.shape[0] - 1)])
-                beta = np.nan_to_num(fit.coef)
-                rsq, _ = held_out_fit(hm, fit.intercept, beta)
+                fit = ols_from_moments(a_m.subset(sel), [f"c{i}" for i in range(len(sel) - 1)])
+                rsq, _ = held_out_fit(h_m.subset(sel), fit.intercept, np.nan_to_num(fit.coef))
                 if rsq is not None:
                     vals.append(rsq)
             results[(da, dy)] = (float(np.mean(vals)) if vals else None, len(vals))
