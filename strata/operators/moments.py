@@ -1,11 +1,10 @@
 """Grouped first and second moments: the sufficient statistics of every
 linear method here (least squares, VIF, PLS, elastic net, normalisation).
 
-One aggregate computes, per group, the count, the means and the population
-co-moments of the listed columns. Spark's ``avg``/``covar_pop`` merge partial
-results with the numerically stable pairwise update, so no data-dependent
-shift is needed, partial aggregation happens map-side, and only a p x p
-matrix per group reaches the driver. Groups combine exactly (``merge``), which
+Two aggregates compute, per group, the count and means, then the population
+co-moments of the listed columns as sums of products of group-centred values,
+with partial aggregation map-side; only a p x p matrix per group reaches the
+driver. Groups combine exactly (``merge``), which
 is how cross-validation gets every analysis set from per-fold moments without
 touching the rows again.
 """
@@ -54,18 +53,30 @@ class Moments:
         return Moments(self.n, self.mean[idx], self.cross[np.ix_(idx, idx)])
 
 
-def _agg_exprs(cols: Sequence[str]):
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    exprs += [F.avg(F.col(c).cast("double")).alias(f"_m{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            exprs.append(F.covar_pop(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"_c{i}_{j}"))
-    return exprs
-
-
 def moments_frame(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
-    """Aggregate of n, means and co-moments per group (rows must be complete)."""
-    return df.groupBy(*group_cols).agg(*_agg_exprs(cols))
+    """Aggregate of n, means and population co-moments per group (rows must
+    be complete), in two passes: the group means, then plain sums of products
+    of values centred on their group's means. Centring keeps the sums as
+    accurate as stable co-moment updates, while each pair needs a single sum
+    buffer, so wide designs stay cheap to generate code for and to run."""
+    g = list(group_cols)
+    x = [F.col(c).cast("double") for c in cols]
+    means = df.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(x)]
+    )
+    if g:
+        centred = df.join(means, g)
+    else:
+        row = means.collect()[0]
+        centred = df.select(
+            "*", F.lit(row["_n"]).alias("_n"),
+            *[F.lit(row[f"_m{i}"]).cast("double").alias(f"_m{i}") for i in range(len(cols))],
+        )
+    d = [(F.col(c).cast("double") - F.col(f"_m{i}")) for i, c in enumerate(cols)]
+    p = len(cols)
+    keys = [*g, "_n", *[f"_m{i}" for i in range(p)]]
+    agg = centred.groupBy(*keys).agg(*[F.sum(d[i] * d[j]).alias(f"_s{i}_{j}") for i in range(p) for j in range(i, p)])
+    return agg.select(*keys, *[(F.col(f"_s{i}_{j}") / F.col("_n")).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)])
 
 
 def _to_moments(row, p: int) -> Moments:
