@@ -48,11 +48,8 @@ def _scaled_sides(rows: DataFrame):
 def knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 6 nearest training units of every test unit, for powers 1 and 2."""
     train, test, feats = _scaled_sides(_rank_rows(spark, data_dir))
-    parts = []
-    for p in (1, 2):
-        nb = grid_knn(test, train, feats, 6, power=p)
-        parts.append(nb.select("unit_id", F.lit(p).alias("power"), "rank", "neighbour_id", "distance"))
-    return parts[0].unionByName(parts[1])
+    nb = grid_knn(test, train, feats, 6, power=[1, 2])
+    return nb.select("unit_id", F.col("power").cast("int"), "rank", "neighbour_id", "distance")
 
 
 def approx_knn_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,13 +160,9 @@ def knn_class_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     ana, ass, feats = _resample_frames(train, folds, RANKS, ["label"])
     kmax = max(K_GRID)
     truth = ass.select("resample_id", "unit_id", F.col("label").alias("truth"))
-    parts = []
-    for p in POWERS:
-        nb = grid_knn(ass.drop("label"), ana, feats, kmax, power=p, group_cols=["resample_id"], payload=["label"])
-        votes = _vote_many(nb, K_GRID, len(feats), ["resample_id"]).join(truth, ["resample_id", "unit_id"])
-        cells = M.confusion_cells(votes, "pred_class", "truth", EVENT, ["resample_id", "k"])
-        parts.append(cells.withColumn("power", F.lit(p)))
-    cells = parts[0].unionByName(parts[1])
+    nb = grid_knn(ass.drop("label"), ana, feats, kmax, power=POWERS, group_cols=["resample_id"], payload=["label"])
+    votes = _vote_many(nb, K_GRID, len(feats), ["resample_id", "power"]).join(truth, ["resample_id", "unit_id"])
+    cells = M.confusion_cells(votes, "pred_class", "truth", EVENT, ["resample_id", "k", "power"])
     cols = M.class_metric_columns()
     return cells.select("resample_id", "k", "power", cols["accuracy"].alias("accuracy"), cols["kap"].alias("kap"))
 
@@ -327,15 +320,12 @@ def democracy_index_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     from strata.session import ship_package
 
     ship_package(spark)
-    sums = []
-    for p in POWERS:
-        nb = grid_knn(ass, ana, feats, kmax + 1, power=p, group_cols=["resample_id"], payload=["y"])
-        nb = nb.join(ass.select("resample_id", "unit_id", "truth"), ["resample_id", "unit_id"]).withColumn("power", F.lit(p))
-        sums.append(nb.groupBy("resample_id", "power").applyInPandas(
-            _score_candidates(kmax, KERNELS, dims),
-            "resample_id int, power int, k int, kernel string, n long, sse double, sy double, sp double, syy double, spp double, syp double",
-        ))
-    cand = sums[0].unionByName(sums[1])
+    nb = grid_knn(ass, ana, feats, kmax + 1, power=POWERS, group_cols=["resample_id"], payload=["y"])
+    nb = nb.join(ass.select("resample_id", "unit_id", "truth"), ["resample_id", "unit_id"])
+    cand = nb.withColumn("power", F.col("power").cast("int")).groupBy("resample_id", "power").applyInPandas(
+        _score_candidates(kmax, KERNELS, dims),
+        "resample_id int, power int, k int, kernel string, n long, sse double, sy double, sp double, syy double, spp double, syp double",
+    )
     n = F.col("n").cast("double")
     cov = F.col("syp") - F.col("sy") * F.col("sp") / n
     vy = F.col("syy") - F.col("sy") ** 2 / n
