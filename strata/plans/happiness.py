@@ -575,3 +575,21 @@ HAPPINESS_RANDOM_SPLIT_SQL = _COMPLETE_UNITS + """
 , r AS (SELECT unit_id, ('0x' || substr(md5(concat_ws(':', '1560', unit_id)), 1, 13))::BIGINT AS h1 FROM cc)
 SELECT unit_id, row_number() OVER (ORDER BY h1, unit_id) <= floor(0.6 * count(*) OVER ()) AS is_train FROM r
 """
+
+
+def happiness_pls_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rsq and rmse of every PLS component count on every one of the
+    30 resamples of the PLS tuning job: the table behind its tuning curve,
+    from the same per-fold moments (one aggregate over the rows)."""
+    from strata.operators.pls import fit_pls, held_out_fit
+
+    sets = _fold_moments(_tuning_folds(spark, data_dir))
+    rows = []
+    for (r, f), ana, held in sorted(sets, key=lambda t: t[0]):
+        fit = fit_pls(ana, PREDICTORS, 6)
+        for k in range(1, min(6, fit.n_components) + 1):
+            b0, beta = fit.coefficients(k)
+            rsq, rmse = held_out_fit(held, b0, beta)
+            rows.append((k, int(r), int(f), rsq, rmse, int(held.n)))
+    return small_frame(spark, rows, schema(("num_comp", I), ("repeat", I), ("fold", I), ("rsq", D), ("rmse", D),
+                                           ("n_assessment", L)))

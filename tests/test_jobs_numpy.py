@@ -307,3 +307,12 @@ def test_index_knn_tuning_brute_force(spark, small_dir):
     got = neighbours.democracy_index_knn_tuned(spark, small_dir).collect()[0]
     assert (got["k"], got["kernel"], got["power"]) == best
     assert got["mean_rsq"] == pytest.approx(np.mean(sc[best]), abs=1e-9)
+
+
+def test_pls_fold_scores_average_to_tuning_means(spark, small_dir):
+    folds = happiness.happiness_pls_fold_scores(spark, small_dir).toPandas()
+    tuned = happiness.happiness_pls_tuned(spark, small_dir).toPandas().set_index("num_comp")
+    assert len(folds) == 6 * 30 and folds.groupby("num_comp").size().eq(30).all()
+    means = folds.dropna(subset=["rsq"]).groupby("num_comp").rsq.mean()
+    assert np.allclose(means.loc[tuned.index], tuned.mean_rsq, atol=1e-12)
+    assert folds.groupby(["repeat"]).n_assessment.sum().nunique() == 1
