@@ -53,6 +53,11 @@ class Moments:
         return Moments(self.n, self.mean[idx], self.cross[np.ix_(idx, idx)])
 
 
+# Up to this many columns the single-pass co-moment aggregates are used; wider
+# designs switch to two passes, whose one-buffer sums keep generated code small.
+NARROW = 8
+
+
 def moments_frame(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str] = ()) -> DataFrame:
     """Aggregate of n, means and population co-moments per group (rows must
     be complete), in two passes: the group means, then plain sums of products
@@ -61,6 +66,14 @@ def moments_frame(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str]
     buffer, so wide designs stay cheap to generate code for and to run."""
     g = list(group_cols)
     x = [F.col(c).cast("double") for c in cols]
+    p = len(cols)
+    if p <= NARROW:
+        # few columns: one pass of the stable co-moment aggregates is cheaper
+        return df.groupBy(*g).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(x)],
+            *[F.covar_pop(x[i], x[j]).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)],
+        )
     means = df.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(x)]
     )
@@ -73,7 +86,6 @@ def moments_frame(df: DataFrame, cols: Sequence[str], group_cols: Sequence[str]
             *[F.lit(row[f"_m{i}"]).cast("double").alias(f"_m{i}") for i in range(len(cols))],
         )
     d = [(F.col(c).cast("double") - F.col(f"_m{i}")) for i, c in enumerate(cols)]
-    p = len(cols)
     keys = [*g, "_n", *[f"_m{i}" for i in range(p)]]
     agg = centred.groupBy(*keys).agg(*[F.sum(d[i] * d[j]).alias(f"_s{i}_{j}") for i in range(p) for j in range(i, p)])
     return agg.select(*keys, *[(F.col(f"_s{i}_{j}") / F.col("_n")).alias(f"_c{i}_{j}") for i in range(p) for j in range(i, p)])
