@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strata") -> SparkSession:
@@ -28,30 +28,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strat
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared folder that Spark's checkpoints go to.
 
-    On a cluster this must be set to a folder every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor can
+    reach; Spark takes it over at start. Only a local-mode session without the
+    setting gets a fresh folder of its own.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        path = tempfile.mkdtemp(prefix="strata-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.checkpoint.dir", None)
+        if not path:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+            path = tempfile.mkdtemp(prefix="strata-ckpt-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a
-    DataFrame reading it back, so that lost executors recompute nothing
-    upstream and iterative plans stay short."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 _SHIPPED: set[str] = set()
 
 

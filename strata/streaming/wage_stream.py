@@ -17,13 +17,14 @@ from strata.streaming.keyed_table import KeyedVersionedTable, path_exists
 WAGE_COLUMNS = [f.name for f in SCHEMAS["wage_survey"].fields]
 
 
-def wage_stream(spark: SparkSession, source_dir: str, file_glob: str = "wage_survey*.parquet",
+def wage_stream(spark: SparkSession, source_dir: str, table_glob: str = "wage_survey*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Survey deliveries read as a stream with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["wage_survey"]).option("pathGlobFilter", file_glob)
+    """Survey deliveries read as a stream with the declared schema. Each path
+    that matches ``table_glob`` may be one file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS["wage_survey"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{table_glob}")
 
 
 def _clean(df: DataFrame) -> DataFrame:

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,8 +8,6 @@ from strata.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="strata-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="strata-test-ckpt-"))
     yield s
 
 
