@@ -62,9 +62,9 @@ def canonical_education(c: Column | str) -> Column:
 
 
 def education_digit(c: Column | str) -> Column:
-    """Leading digit (1-5) of the trimmed education text, NULL otherwise."""
+    """Leading digit of the trimmed education text, NULL without one."""
     c = F.col(c) if isinstance(c, str) else c
-    d = F.regexp_extract(F.trim(c), r"^([1-5])\.", 1)
+    d = F.regexp_extract(F.trim(c), r"^([0-9])", 1)
     return F.when(d != "", d.cast("int"))
 
 

@@ -199,7 +199,9 @@ def tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _best(curve: DataFrame) -> tuple[int, int, float]:
-    row = curve.filter(F.col("metric") == "accuracy").orderBy(F.desc_nulls_last("mean"), "k", "power").limit(1).collect()[0]
+    # equal means can differ in the last digits, by the order in which they were summed
+    mean = F.round("mean", 12).desc_nulls_last()
+    row = curve.filter(F.col("metric") == "accuracy").orderBy(mean, "k", "power").limit(1).collect()[0]
     return int(row["k"]), int(row["power"]), row["mean"]
 
 

@@ -332,9 +332,10 @@ def _union_probs(dfs) -> list[float]:
 def _spline_columns(var: str, union: list[float], dfs: list[int]) -> tuple[list, dict[int, list[str]]]:
     """Per-row natural-spline basis columns of ``var`` for every df in ``dfs``,
     from per-resample knot columns ``<var>_k<i>`` (the quantiles in ``union``)
-    and boundary columns ``<var>_lo``/``<var>_w``. A repeated knot makes two
-    equal columns and a knot on the boundary a zero column; the least-squares
-    solve drops both as aliased, which is the same as dropping the knot."""
+    and boundary columns ``<var>_lo``/``<var>_w``. The columns are linear beyond
+    the boundary because each has the last knot below it taken off. A repeated
+    knot makes two equal columns and a knot on the boundary a zero column; the
+    least-squares solve drops both as aliased, which is the same as dropping the knot."""
     idx = {round(u, 12): i for i, u in enumerate(union)}
     t = (F.col(var).cast("double") - F.col(f"{var}_lo")) / F.col(f"{var}_w")
     cols = [t.alias(f"{var}_t")]
@@ -353,13 +354,14 @@ def _spline_columns(var: str, union: list[float], dfs: list[int]) -> tuple[list,
         top = kn(1.0)
 
         def dj(p):
+            """NULL for a knot on the boundary."""
             den = top - kn(p)
-            return F.when(den > 0, (pos3(t - kn(p)) - pos3(t - top)) / den).otherwise(F.lit(0.0))
+            return F.when(den > 0, (pos3(t - kn(p)) - pos3(t - top)) / den)
 
-        last = dj((d - 1) / d)
+        last = F.coalesce(*[dj(j / d) for j in reversed(range(d))])
         for j in range(0, d - 1):
             nm = f"{var}_d{d}_{j}"
-            cols.append((dj(j / d) - last).alias(nm))
+            cols.append(F.coalesce(dj(j / d) - last, F.lit(0.0)).alias(nm))
             names[d].append(nm)
     return cols, names
 

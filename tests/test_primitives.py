@@ -106,3 +106,19 @@ def test_distribution_tails():
     assert f_upper(3.0, 3, 20) == pytest.approx(0.0548586186683, rel=1e-6)
     assert kolmogorov_upper(1.0) == pytest.approx(0.26999967, rel=1e-6)
     assert smirnov_exact_upper(0.5, 5, 5) == pytest.approx(90 / 252)
+
+
+def test_spline_columns_stay_natural_when_knots_meet_the_boundary(spark):
+    """A third of the rows in the last year puts the last inner knot on the boundary."""
+    from pyspark.sql import functions as F
+
+    from strata.plans.wage import _spline_columns
+
+    union = [0.0, 0.25, 0.5, 0.75, 1.0]
+    rows = spark.createDataFrame([(float(x) / 20, 0.0, 1.0, 0.0, 0.3, 0.6, 1.0, 1.0) for x in range(41)],
+                                 ["v", "v_lo", "v_w", *[f"v_k{i}" for i in range(5)]])
+    columns, names = _spline_columns("v", union, [4])
+    got = np.array(rows.select("v", *columns).orderBy(F.col("v")).collect())
+    beyond = got[got[:, 0] >= 1.0][:, 1:]
+    assert np.allclose(np.diff(beyond, 2, axis=0), 0, atol=1e-9)
+    assert np.linalg.matrix_rank(np.c_[np.ones(len(got)), got[:, 1:]]) == 4

@@ -76,3 +76,12 @@ def test_missing_profile_counts_every_delivery_once(spark, small_dir):
     for c in raw.columns:
         assert prof.loc[c, "n_missing"] == int(raw[c].isna().sum())
     assert len(parts) == 3
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    from strata.streaming.wage_stream import stream_wage_missing_profile, stream_wage_upsert
+
+    table = spark.read.parquet(f"{small_dir}/wage_survey.parquet")
+    table.repartition(3).write.parquet(str(tmp_path / "wage_survey.parquet"))
+    assert stream_wage_upsert(spark, str(tmp_path)).count() == stream_wage_upsert(spark, small_dir).count() > 0
+    assert {r.n_rows for r in stream_wage_missing_profile(spark, str(tmp_path)).collect()} == {table.count()}
