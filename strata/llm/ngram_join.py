@@ -78,14 +78,14 @@ def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, p
             part = (flat % np.uint64(parts)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             part, which = np.unique(part[order], return_index=True)
-            entries = np.rec.fromarrays([flat[order], node[owner[order]], size[owner[order]].astype(np.int32), place[order].astype(np.int32)], ENTRY)
+            entries = np.rec.fromarrays([flat[order], place[order].astype(np.int32), node[owner[order]], size[owner[order]].astype(np.int32)], ENTRY)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(part), pa.array([e.tobytes() for e in np.split(entries, which[1:])], pa.binary())], ["part", "entries"])
 
     return docs.mapInArrow(run, "part int, entries binary")
 
 
-ENTRY = np.dtype([("shingle", "<u8"), ("node", "<u8"), ("size", "<i4"), ("place", "<i4")])
+ENTRY = np.dtype([("shingle", "<u8"), ("place", "<i4"), ("node", "<u8"), ("size", "<i4")])
 
 
 def _may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -94,26 +94,31 @@ def _may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def merge_lists(table: pa.Table) -> pa.Table:
-    """Candidates from the lists of one part: pairs (a, b), and the entries (shingle,
-    a, size, place) of longer lists, of which only the pairs with the first entry are given."""
+    """Candidates from the lists of one part: pairs (a, b), and the entries (shingle, a,
+    size, place) of longer lists. Of those only pairs with the first entry are given, with
+    its ``place``. First is the set with the fewest rarer shingles, likely the original."""
     entries = np.unique(np.frombuffer(b"".join(table["entries"].to_pylist()), ENTRY))
     shingle = entries["shingle"]
     new = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1])) if len(entries) else np.zeros(0, np.int64)
     length = np.diff(np.append(new, len(entries)))
     long = np.repeat(length > SHORT_LIST, length)
-    left, right = [np.repeat(new, length)[long]], [np.flatnonzero(long)]
+    left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for step in range(1, SHORT_LIST):
         i = np.flatnonzero((shingle[step:] == shingle[:-step]) & ~long[step:])
         left.append(i)
         right.append(i + step)
     left, right = entries[np.concatenate(left)], entries[np.concatenate(right)]
     fit = (left["node"] != right["node"]) & _may_link(left, right)
-    pairs = np.unique(np.stack([left["node"][fit], right["node"][fit]], 1), axis=0).view(np.int64)
-    rest = entries[long]
-    empty = lambda k, kind=pa.int64(): pa.nulls(k, kind)
-    columns = {"shingle": (empty(len(pairs)), rest["shingle"].view(np.int64)), "a": (pairs[:, 0], rest["node"].view(np.int64)),
-               "b": (pairs[:, 1], empty(len(rest))), "size": (empty(len(pairs), pa.int32()), rest["size"]), "place": (empty(len(pairs), pa.int32()), rest["place"])}
-    return pa.table({k: pa.chunked_array([x if isinstance(x, pa.Array) else pa.array(np.ascontiguousarray(x)) for x in v]) for k, v in columns.items()})
+    pairs = np.stack([left["node"][fit], right["node"][fit]], 1)
+    pairs = np.unique(np.sort(pairs, 1), axis=0).view(np.int64)
+    rest, first = entries[long], entries[np.repeat(new, length)[long]]
+    fit = (first["node"] != rest["node"]) & _may_link(first, rest)
+    star, other = first[fit], rest["node"][fit]
+    columns = {"shingle": (len(pairs), len(star), rest["shingle"]), "a": (pairs[:, 0], star["node"], rest["node"]),
+               "b": (pairs[:, 1], other, len(rest)), "size": (len(pairs), len(star), rest["size"]), "place": (len(pairs), star["place"], rest["place"])}
+    kinds = {"size": np.int32, "place": np.int32}
+    return pa.table({k: pa.chunked_array([pa.nulls(x, pa.from_numpy_dtype(kinds.get(k, np.int64))) if isinstance(x, int)
+                                          else pa.array(np.ascontiguousarray(x).view(kinds.get(k, np.int64))) for x in v]) for k, v in columns.items()})
 
 
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
@@ -151,9 +156,9 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     shingles. Null texts and texts without words have no shingles and link with
     nothing. Further columns play no part.
 
-    In a long list, every entry is first compared with the list's first. Only entries
-    that this leaves in different groups are then compared with each other, so a large
-    group of near copies takes one comparison each, and no link is lost.
+    A set in long lists is first compared with one of the lists' first entries. Only
+    entries that this leaves in different groups are then compared with each other, so a
+    large group of near copies takes one comparison each, and no link is lost.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -169,7 +174,10 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     found = stored(lists.groupBy("part").applyInArrow(merge_lists, "shingle long, a long, b long, size int, place int"))
     nodes = stored(info.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
 
-    links = stored(linked(found.filter("b is not null").select("a", "b").distinct(), docs, nodes, n))
+    # of the first entries that a set meets in long lists, the likeliest original is enough to begin with
+    star = found.filter("b is not null and place is not null").groupBy("b").agg(F.min(F.struct("place", "a"))["a"].alias("a"))
+    pairs = found.filter("b is not null and place is null").select("a", "b").unionByName(star).distinct()
+    links = stored(linked(pairs, docs, nodes, n))
     roots = stored(components(links))
     long = found.filter("shingle is not null").select("shingle", F.col("a").alias("node"), "size", "place")
     if long.limit(1).count():
