@@ -46,27 +46,6 @@ def fit_scaler(train: DataFrame, cols: Sequence[str]) -> Scaler:
                   {c: row[f"s{i}"] for i, c in enumerate(cols)})
 
 
-# ---------------------------------------------------------------- indicators
-
-def fit_levels(train: DataFrame, col: str, max_levels: int = 1000) -> list[str]:
-    """Distinct non-NULL training values in ascending order (a bounded list)."""
-    vals = train.select(col).filter(F.col(col).isNotNull()).distinct().orderBy(col).limit(max_levels + 1).collect()
-    if len(vals) > max_levels:
-        raise ValueError(f"{col}: more than {max_levels} levels")
-    return [r[0] for r in vals]
-
-
-def indicator_columns(col: str, levels: Sequence[str], names: Sequence[str], seen: Sequence[str] | None = None) -> list[Column]:
-    """One 0/1 column per level in ``levels`` (the baseline excluded by the
-    caller); a value outside ``seen`` (the training levels) or NULL gives NULL."""
-    seen = list(seen if seen is not None else levels)
-    known = F.col(col).isin(*seen) if seen else F.lit(False)
-    out = []
-    for lvl, nm in zip(levels, names):
-        out.append(F.when(known, (F.col(col) == F.lit(lvl)).cast("double")).alias(nm))
-    return out
-
-
 # ---------------------------------------------------------------- orthogonal polynomials
 
 @dataclass

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import education_digit
-from strata.operators.features import NaturalSpline, fit_levels, fit_orthogonal_poly, indicator_columns, spline_knots
+from strata.operators.features import NaturalSpline, fit_orthogonal_poly, spline_knots
 from strata.operators.linear import COEF_SCHEMA, fit_linear_cols, grouped_ols
 from strata.operators.metrics import long_format, regression_aggregates
 from strata.operators.profile import _grid_density, silverman_bandwidth
@@ -53,7 +53,10 @@ def load_wage_survey_write(spark: SparkSession, data_dir: str, out_path: str) ->
 
 
 def _key_report(df: DataFrame, table: str, key: str) -> DataFrame:
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    # whole rows, long comments included, are compared only where a key repeats or is missing
+    suspects = df.groupBy(F.col(key).alias("_key")).count().filter("count >= 2 OR _key IS NULL")
+    rows = df.join(suspects, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+    per_row = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(key).agg(F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
     bad = per_key.filter((F.col("n_rows") >= 2) | F.col(key).isNull())
     return bad.select(
@@ -64,7 +67,7 @@ def _key_report(df: DataFrame, table: str, key: str) -> DataFrame:
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys held by several rows, and NULL keys, in the three keyed tables.
-    Two-stage aggregation (distinct rows, then keys) reduces hot keys map-side."""
+    Aggregating distinct rows, then keys, reduces hot keys map-side."""
     parts = [
         _key_report(read_table(spark, data_dir, "wellbeing"), "wellbeing", "unit_id"),
         _key_report(read_table(spark, data_dir, "governance"), "governance", "unit_id"),
@@ -93,14 +96,12 @@ def reorder_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def dummy_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """edu_1..edu_4: indicators of the 2nd..5th training education level."""
     rows = _with_train(current_rows(spark, data_dir)).withColumn("level", F.trim("education"))
-    levels = fit_levels(rows.filter("is_train"), "level")
-    cols = []
-    for k, nm in enumerate(EDU_NAMES, start=1):
-        if k < len(levels):
-            cols += indicator_columns("level", [levels[k]], [nm], seen=levels)
-        else:
-            cols.append(F.lit(None).cast("double").alias(nm))
-    return rows.select("resp_id", "level", *cols)
+    seen = rows.filter("is_train AND level IS NOT NULL").select("level").distinct()
+    levels = [r.level for r in seen.orderBy("level").limit(len(EDU_NAMES) + 1).collect()][1:]
+    levels += [None] * (len(EDU_NAMES) - len(levels))
+    rows = rows.join(seen.withColumn("is_seen", F.lit(True)), "level", "left")
+    return rows.select("resp_id", "level", *[F.when(F.col("is_seen"), (F.col("level") == F.lit(level)).cast("double")).alias(name)
+                                             for name, level in zip(EDU_NAMES, levels)])
 
 
 def orthogonal_poly(spark: SparkSession, data_dir: str) -> DataFrame:

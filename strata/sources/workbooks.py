@@ -73,7 +73,7 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_workbook_rows(df: DataFrame, path: str) -> None:
     """Write typed rows partitioned by workbook (reruns replace the same workbooks)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.repartition("workbook_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("workbook_id").parquet(path))
 
 

@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from strata.functions.hashing import keyed_hash_py as H
 from strata.functions.kernels import KERNELS, kernel_weight_np, optimal_weights
@@ -316,3 +317,15 @@ def test_pls_fold_scores_average_to_tuning_means(spark, small_dir):
     means = folds.dropna(subset=["rsq"]).groupby("num_comp").rsq.mean()
     assert np.allclose(means.loc[tuned.index], tuned.mean_rsq, atol=1e-12)
     assert folds.groupby(["repeat"]).n_assessment.sum().nunique() == 1
+
+
+def test_indicators_of_many_levels(spark, mid_dir, tmp_path):
+    survey = spark.read.parquet(f"{mid_dir}/wage_survey.parquet")
+    level = F.concat(F.lpad((F.col("resp_id") % 2000).cast("string"), 4, "0"), F.lit(". made up"))
+    survey.withColumn("education", level).write.parquet(str(tmp_path / "wage_survey.parquet"))
+    got = wage.dummy_encode(spark, str(tmp_path)).toPandas()
+    known = got.dropna()
+    assert known.level.nunique() > 1000
+    levels = sorted(known.level.unique())
+    for k in range(1, 5):
+        assert ((known.level == levels[k]) == (known[f"edu_{k}"] == 1)).all()
