@@ -43,6 +43,7 @@ def fit_elastic_net(m: Moments, terms: list[str], penalty: float, mixture: float
     c = m.cross[xi, y_index] / sdd / n
     p = len(xi)
     b = np.zeros(p)
+    tol *= max(1.0, float(np.sqrt(m.cross[y_index, y_index] / n)))
     l1 = penalty * mixture
     l2 = penalty * (1.0 - mixture)
     for _ in range(max_sweeps):
@@ -56,6 +57,8 @@ def fit_elastic_net(m: Moments, terms: list[str], penalty: float, mixture: float
             b[j] = new
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"no convergence in {max_sweeps} sweeps")
     beta = np.where(ok, b / sdd, 0.0)
     beta = np.where(beta == 0.0, 0.0, beta)
     intercept = float(m.mean[y_index] - m.mean[xi] @ beta)
