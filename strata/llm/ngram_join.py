@@ -37,23 +37,47 @@ def _enough(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-(a + b) * up // (up + down))
 
 
+def sketches(flat: np.ndarray, size: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its shingles falls on each of some bits,
+    two to four bits a shingle.
+
+    Sets that differ in d shingles differ in at most d bits, so sketches can rule a pair
+    out without the sets, and never rule out a link.
+    """
+    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(2 * size, 1))).astype(np.int64))
+    until = np.cumsum(bits)
+    at = np.repeat(until - bits, size) + (flat & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=bits.sum()).astype(np.uint8) & 1
+    ends = np.append(0, until // 8).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(np.packbits(odd))])
+
+
+def bits_apart(x: bytes, y: bytes) -> int:
+    """In how many bits two sketches differ, the longer one folded to the length of the other."""
+    x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+    n = min(len(x), len(y))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(np.concatenate([x, y]).reshape(-1, n), 0)).sum())
+
+
 def survey(docs: DataFrame, n: int) -> DataFrame:
-    """One row per document (doc_id, n_shingles, node: hash of its set), and rows
+    """One row per document (doc_id, n_shingles, node: hash of its set, sketch), and rows
     (shingle, seen) for shingles that several different texts of a batch share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "node", "shingle", "seen"]
+        names = ["doc_id", "n_shingles", "node", "sketch", "shingle", "seen"]
+        kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 2
         for batch in slices(batches):
             flat, at, node = shingle_sets(batch["text"], n)
             size = np.diff(at)
             _, first = np.unique(node, return_index=True)
             shingle, seen = np.unique(flat[ranges(at[first], size[first])], return_counts=True)
             shingle, seen = shingle[seen > 2], seen[seen > 2]
-            for columns in ([batch["doc_id"], size, node.view(np.int64), None, None], [None, None, None, shingle.view(np.int64), seen]):
+            for columns in ([batch["doc_id"], size, node.view(np.int64), sketches(flat, size), None, None],
+                            [None, None, None, None, shingle.view(np.int64), seen]):
                 rows = len(size) if columns[0] is not None else len(seen)
-                yield pa.RecordBatch.from_arrays([pa.nulls(rows, pa.int64()) if c is None else pa.array(c) for c in columns], names)
+                yield pa.RecordBatch.from_arrays([pa.nulls(rows, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, shingle long, seen long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, shingle long, seen long")
 
 
 def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, parts: int) -> DataFrame:
@@ -122,7 +146,19 @@ def merge_lists(table: pa.Table) -> pa.Table:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets reach the overlap. ``nodes`` has one document for each node."""
+    """Those of ``pairs`` (a, b) whose sets reach the overlap. ``nodes`` has one document for each node.
+    Only the sets of pairs that their sketches allow are looked at."""
+
+    def allowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (batch[c].to_numpy() for c in ("size_a", "size_b"))
+            apart = np.array([bits_apart(x.as_buffer(), y.as_buffer()) for x, y in zip(batch["sketch_a"], batch["sketch_b"])], np.int64)
+            yield batch.filter(pa.array(apart <= a + b - 2 * _enough(a, b))).select(["a", "b"])
+
+    sketched = pairs
+    for side in ("a", "b"):
+        sketched = sketched.join(nodes.select(F.col("node").alias(side), F.col("n_shingles").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
+    pairs = stored(sketched.mapInArrow(allowed, "a long, b long"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("doc_id")
     wanted = stored(wanted)
 
@@ -164,7 +200,7 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     seen = stored(survey(docs, n))
-    info = seen.filter("node is not null").select("doc_id", "n_shingles", "node")
+    info = seen.filter("node is not null").select("doc_id", "n_shingles", "node", "sketch")
     common = (seen.filter("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
               .orderBy(F.desc("seen"), "shingle").limit(COMMON_SHINGLES).toArrow())
     shingle, times = (common[c].to_numpy() for c in ("shingle", "seen"))
@@ -172,7 +208,7 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     lists = short_lists(docs, n, shingle.view(np.uint64)[order], times[order], parts)
     found = stored(lists.groupBy("part").applyInArrow(merge_lists, "shingle long, a long, b long, size int, place int"))
-    nodes = stored(info.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")))
+    nodes = stored(info.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("node", "first.*"))
 
     # of the first entries that a set meets in long lists, the likeliest original is enough to begin with
     star = found.filter("b is not null and place is not null").groupBy("b").agg(F.min(F.struct("place", "a"))["a"].alias("a"))
@@ -193,7 +229,7 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
         if rest.limit(1).count():
             links = stored(links.unionByName(linked(rest, docs, nodes, n)))
             roots = stored(components(links))
-    groups = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     groups = stored(groups.join(least, "root").select("node", "component_id"))
     return info.join(small_side(groups), "node", "left").select(

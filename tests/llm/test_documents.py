@@ -39,6 +39,17 @@ def shingles(words, n=5):
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
 
 
+def test_sketches_bound_the_difference():
+    draw = np.random.default_rng(5)
+    pool = draw.integers(0, 1 << 63, 3000).astype(np.uint64)
+    sets = [np.unique(draw.choice(pool, n)) for n in (1, 2, 31, 33, 400, 700, 2500)] + [pool[:0], np.unique(pool), np.unique(pool)[5:]]
+    sketches = ngram_join.sketches(np.concatenate(sets), np.array([len(s) for s in sets])).to_pylist()
+    for x, a in zip(sets, sketches):
+        for y, b in zip(sets, sketches):
+            assert ngram_join.bits_apart(a, b) <= len(np.setxor1d(x, y))
+    assert ngram_join.bits_apart(sketches[5], sketches[6]) > (len(sets[5]) + len(sets[6])) / 7
+
+
 def test_near_duplicate_groups(docs):
     sets = {d: shingles(WORD.findall((t or "").lower())) for d, t in made_up()}
     root = {d: d for d in sets}
