@@ -29,6 +29,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def newest(spark: SparkSession, path: str, before_epoch: int | None = None,
+           buckets: list[int] | None = None) -> DataFrame | None:
+    """Newest version of every (or the listed) bucket under ``path``, older
+    than ``before_epoch`` when given; None before anything is written."""
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if buckets is not None:
+        df = df.filter(F.col("bucket").isin(*buckets))
+    if before_epoch is not None:
+        df = df.filter(F.col("v") < before_epoch)
+    latest = df.groupBy("bucket").agg(F.max("v").alias("v"))
+    return df.join(latest, ["bucket", "v"]).drop("v")
+
+
+def write_version(df: DataFrame, path: str, epoch: int) -> None:
+    """Write the buckets in ``df`` as version ``epoch``; writing them again replaces them."""
+    (df.withColumn("v", F.lit(epoch)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "v").parquet(path))
+
+
 class KeyedVersionedTable:
     def __init__(self, spark: SparkSession, path: str, key: str, reduce: Callable[[DataFrame], DataFrame],
                  buckets: int = 64):
@@ -41,44 +62,20 @@ class KeyedVersionedTable:
     def bucket_of(self, key_col) -> F.Column:
         return F.pmod(F.xxhash64(key_col), F.lit(self.buckets)).cast("int")
 
-    def _all(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
-
     def current(self, before_epoch: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
-        """Newest version of every (or the listed) bucket, older than
-        ``before_epoch`` when given."""
-        df = self._all()
-        if df is None:
-            return None
-        if buckets is not None:
-            df = df.filter(F.col("bucket").isin(*buckets))
-        if before_epoch is not None:
-            df = df.filter(F.col("v") < before_epoch)
-        latest = df.groupBy("bucket").agg(F.max("v").alias("v"))
-        return df.join(latest, ["bucket", "v"]).drop("v")
-
-    def merge(self, batch: DataFrame, epoch: int) -> tuple[DataFrame | None, DataFrame]:
-        """Merge one micro-batch; returns (previous rows of the touched keys,
-        new rows of the touched keys), both without the bucket column."""
+        return newest(self.spark, self.path, before_epoch, buckets)
+
+    def merge(self, batch: DataFrame, epoch: int) -> list[int]:
+        """Merge one micro-batch; returns the buckets it touched."""
         b = self.reduce(batch).withColumn("bucket", self.bucket_of(F.col(self.key))).persist()
-        touched = [r[0] for r in b.select("bucket").distinct().collect()]
-        if not touched:
+        try:
+            touched = [r[0] for r in b.select("bucket").distinct().collect()]
+            if touched:
+                prev = self.current(before_epoch=epoch, buckets=touched)
+                merged = b if prev is None else self.reduce(prev.unionByName(b.select(*prev.columns)))
+                if "bucket" not in merged.columns:
+                    merged = merged.withColumn("bucket", self.bucket_of(F.col(self.key)))
+                write_version(merged, self.path, epoch)
+        finally:
             b.unpersist()
-            return None, b.drop("bucket")
-        prev = self.current(before_epoch=epoch, buckets=touched)
-        merged = b if prev is None else self.reduce(prev.unionByName(b.select(*prev.columns)))
-        if "bucket" not in merged.columns:
-            merged = merged.withColumn("bucket", self.bucket_of(F.col(self.key)))
-        (
-            merged.withColumn("v", F.lit(epoch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "v")
-            .parquet(self.path)
-        )
-        keys = b.select(self.key)
-        old = None if prev is None else prev.join(keys, self.key, "left_semi").drop("bucket")
-        new = self.current(buckets=touched).join(keys, self.key, "left_semi").drop("bucket")
-        return old, new
+        return touched

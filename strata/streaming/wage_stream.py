@@ -1,18 +1,18 @@
 """Streaming jobs over survey deliveries: the current table by upsert, a
-per-(area, year) summary kept up to date by contribution deltas, and a
-running missing-value profile of every delivered row."""
+per-(area, year) summary of its rows, and a running missing-value profile of
+every delivered row."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir
 from strata.sources.tables import SCHEMAS
 from strata.sources.wage import OUTPUT_COLUMNS, latest_per_respondent
-from strata.streaming.keyed_table import KeyedVersionedTable, path_exists
+from strata.streaming.keyed_table import KeyedVersionedTable, newest, write_version
 
 WAGE_COLUMNS = [f.name for f in SCHEMAS["wage_survey"].fields]
 
@@ -41,19 +41,21 @@ def _reduce(df: DataFrame) -> DataFrame:
 SUMMARY_KEYS = ["area_code", "year"]
 
 
-def _contrib(df: DataFrame, sign: int) -> DataFrame:
-    w = F.col("wage")
-    return df.groupBy(*SUMMARY_KEYS).agg(
-        (F.lit(sign) * F.count(F.lit(1))).alias("n"),
-        (F.lit(sign) * F.count(w)).alias("n_wage"),
-        (F.lit(sign) * F.coalesce(F.sum(w), F.lit(0.0))).alias("s"),
-        (F.lit(sign) * F.coalesce(F.sum(w * w), F.lit(0.0))).alias("ss"),
-    )
+def _bucket_moments(rows: DataFrame) -> DataFrame:
+    """Counts, least wage, mean wage above it and sum of squares about the mean,
+    per bucket, area and year. Equal wages give exactly 0 for the last two."""
+    keys = ["bucket", *SUMMARY_KEYS]
+    least = rows.groupBy(*keys).agg(F.min("wage").alias("least"))
+    same = [F.col(f"r.{k}").eqNullSafe(F.col(f"l.{k}")) for k in keys]
+    above = F.col("r.wage") - F.col("l.least")
+    return (rows.alias("r").join(least.alias("l"), same).groupBy(*[F.col(f"r.{k}") for k in keys], "l.least")
+            .agg(F.count(F.lit(1)).alias("n"), F.count(above).alias("n_wage"), F.avg(above).alias("above"),
+                 (F.var_pop(above) * F.count(above)).alias("m2")))
 
 
 class WageUpsertJob:
     """Keeps ``<out>/current`` (one row per respondent) and ``<out>/summary``
-    (sums per area and year) up to date from a stream of deliveries."""
+    (moments per bucket, area and year) up to date from a stream of deliveries."""
 
     def __init__(self, spark: SparkSession, out_dir: str, buckets: int = 64):
         self.spark = spark
@@ -61,29 +63,10 @@ class WageUpsertJob:
         self.table = KeyedVersionedTable(spark, f"{self.out}/current", "resp_id", _reduce, buckets)
         self.summary_path = f"{self.out}/summary"
 
-    def _summary(self, before: int | None) -> DataFrame | None:
-        if not path_exists(self.spark, self.summary_path):
-            return None
-        df = self.spark.read.parquet(self.summary_path)
-        if before is not None:
-            df = df.filter(F.col("v") < before)
-        last = df.agg(F.max("v")).collect()[0][0]
-        if last is None:
-            return None
-        return df.filter(F.col("v") == last).drop("v")
-
     def process(self, batch: DataFrame, epoch: int) -> None:
-        old, new = self.table.merge(_clean(batch), epoch)
-        delta = _contrib(new, 1)
-        if old is not None:
-            delta = delta.unionByName(_contrib(old, -1))
-        prev = self._summary(before=epoch)
-        if prev is not None:
-            delta = delta.unionByName(prev.select(*SUMMARY_KEYS, "n", "n_wage", "s", "ss"))
-        summed = delta.groupBy(*SUMMARY_KEYS).agg(*[F.sum(c).alias(c) for c in ("n", "n_wage", "s", "ss")])
-        summed = summed.filter(F.col("n") > 0)
-        (summed.withColumn("v", F.lit(epoch)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.summary_path))
+        touched = self.table.merge(_clean(batch), epoch)
+        if touched:
+            write_version(_bucket_moments(self.table.current(buckets=touched)), self.summary_path, epoch)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         """Consume everything available, then stop (restartable from ``checkpoint``)."""
@@ -98,14 +81,19 @@ class WageUpsertJob:
         return cur.select(*OUTPUT_COLUMNS)
 
     def summary(self) -> DataFrame:
-        s = self._summary(None)
-        if s is None:
+        parts = newest(self.spark, self.summary_path)
+        if parts is None:
             return self.spark.createDataFrame([], "area_code string, year int, n bigint, n_wage bigint, mean_wage double, sd_wage double")
-        nw = F.col("n_wage").cast("double")
-        mean = F.when(nw > 0, F.col("s") / nw)
-        var = F.when(nw > 1, (F.col("ss") - F.col("s") * F.col("s") / nw) / (nw - 1))
-        return s.select(*SUMMARY_KEYS, F.col("n").cast("long"), F.col("n_wage").cast("long"), mean.alias("mean_wage"),
-                        F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0)))).alias("sd_wage"))
+        # one row per bucket and group: the groups' moments combine about their common mean
+        group = Window.partitionBy(*SUMMARY_KEYS)
+        parts = parts.withColumn("floor", F.min("least").over(group))
+        parts = parts.withColumn("up", F.col("least") - F.col("floor") + F.col("above"))
+        parts = parts.withColumn("mean_up", F.sum(F.col("n_wage") * F.col("up")).over(group) / F.nullif(F.sum("n_wage").over(group), F.lit(0)))
+        off = F.col("up") - F.col("mean_up")
+        n_wage = F.sum("n_wage")
+        return parts.groupBy(*SUMMARY_KEYS).agg(
+            F.sum("n").alias("n"), n_wage.alias("n_wage"), F.max(F.col("floor") + F.col("mean_up")).alias("mean_wage"),
+            F.when(n_wage > 1, F.sqrt(F.sum(F.col("m2") + F.col("n_wage") * off * off) / F.nullif(n_wage - 1, F.lit(0)))).alias("sd_wage"))
 
 
 def missing_counts_stream(stream: DataFrame) -> DataFrame:

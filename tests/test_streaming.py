@@ -85,3 +85,17 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
     table.repartition(3).write.parquet(str(tmp_path / "wage_survey.parquet"))
     assert stream_wage_upsert(spark, str(tmp_path)).count() == stream_wage_upsert(spark, small_dir).count() > 0
     assert {r.n_rows for r in stream_wage_missing_profile(spark, str(tmp_path)).collect()} == {table.count()}
+
+
+def test_summary_of_equal_wages_has_no_spread(spark, small_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{small_dir}/wage_survey.parquet")
+    rows = rows.withColumn("wage", F.when(F.col("wage").isNotNull(), F.lit(104.1)))
+    rows.repartition(3).write.parquet(str(tmp_path / "in" / "wage_survey.parquet"))
+    job = WageUpsertJob(spark, str(tmp_path / "out"), buckets=8)
+    job.run(wage_stream(spark, str(tmp_path / "in"), max_files_per_trigger=1), str(tmp_path / "ckpt"))
+    got = job.summary().toPandas()
+    several = got.n_wage > 1
+    assert several.any() and (got.sd_wage[several] == 0).all() and got.sd_wage[~several].isna().all()
+    assert (got.mean_wage[got.n_wage > 0] == 104.1).all()
