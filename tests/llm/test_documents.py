@@ -191,12 +191,26 @@ def test_toxicity_learns_words_and_stems(spark):
     assert {r.score for r in toxicity.score(docs, None).collect()} == {0.0}
 
 
+@pytest.mark.parametrize("size", [40, 1200])
+def test_toxicity_learns_from_few_examples_in_any_table(spark, size):
+    r = random.Random(5)
+    # made-up words stand for abuse; each is in six documents, whatever the size of the table
+    abuse = {i: ("blargh", "zounk")[i % 2] for i in range(12)}
+    rows = [(i, " ".join([*(r.choice(["sun", "moon", "tree", "river", "stone"]) for _ in range(30)), abuse.get(i, "")])) for i in range(size)]
+    docs = spark.createDataFrame([*rows, (5000, "sun zounk moon"), (5001, "river blargh"), (5002, "sun moon")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in abuse)) for i in range(size)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score >= 0.5 for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    assert {i for i, toxic in got.items() if toxic} == {*abuse, 5000, 5001}
+
+
 def test_nearest_examples_are_exact():
     r = np.random.default_rng(0)
     x = r.random((500, 12)) * (r.random((500, 12)) < 0.3)
     x = (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-    model = toxicity.Model(pa.array([str(i) for i in range(12)]), np.ones(12), x, r.integers(0, 2, 500).astype(float), np.ones(500), np.arange(500), 7)
-    near, _ = model.nearest(x[:50])
+    row, term = np.nonzero(x)
+    rows = toxicity.Rows(np.searchsorted(row, np.arange(501)), term, x[row, term])
+    model = toxicity.Model(pa.array([str(i) for i in range(12)]), np.ones(12), rows, r.integers(0, 2, 500).astype(float), np.ones(500), np.arange(500), 7)
+    near, _ = model.nearest(rows.take(np.arange(50)))
     want = -np.sort(-np.round((x[:50] @ x.T).astype(float), 5), axis=1)[:, :7]
     assert np.allclose(near, want, atol=2e-5)
 
