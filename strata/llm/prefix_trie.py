@@ -28,18 +28,21 @@ CAPACITY = 4096
 ROOT = b""
 
 
-def paths(turns: DataFrame) -> DataFrame:
-    """One row (conv_id, path, words) per conversation of ``turns`` (conv_id, turn, role, text): digests of
-    its first 1, 2, ... turns, and how many words each turn has."""
+def paths(turns: DataFrame, convs: DataFrame | None) -> DataFrame:
+    """One row (conv_id, path, words) per conversation of ``turns`` (conv_id, turn, role, text) and of ``convs``
+    (conv_id): digests of its first 1, 2, ... turns, and how many words each turn has."""
     role, text = (F.coalesce(c, F.lit("")) for c in ("role", "text"))
     digest = F.unhex(F.substring(F.sha2(F.concat(F.length(role), F.lit(":"), role, text), 256), 1, 32))
     turn = F.struct("turn", digest.alias("digest"), F.regexp_count(text, F.lit(WORD)).alias("words"))
     chains = turns.filter("conv_id is not null").groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    if convs is not None:
+        chains = chains.join(convs.filter("conv_id is not null").select("conv_id").distinct(), "conv_id", "full_outer")
+    digests, words = (F.coalesce(F.col(f"turns.{name}"), F.array().cast(f"array<{kind}>")).alias(name) for name, kind in (("digest", "binary"), ("words", "int")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for digests in batch["digests"].to_pylist():
+            for digests in batch["digest"].to_pylist():
                 path, before = [], ROOT
                 for digest in digests:
                     before = hashlib.blake2b(before + digest, digest_size=16).digest()
@@ -47,8 +50,7 @@ def paths(turns: DataFrame) -> DataFrame:
                 found.append(path)
             yield pa.RecordBatch.from_arrays([batch["conv_id"], pa.array(found, pa.list_(pa.binary())), batch["words"]], ["conv_id", "path", "words"])
 
-    return (chains.select(F.col("conv_id").cast("long"), F.col("turns.digest").alias("digests"), F.col("turns.words").alias("words"))
-            .mapInArrow(run, "conv_id long, path array<binary>, words array<int>"))
+    return chains.select(F.col("conv_id").cast("long"), digests, words).mapInArrow(run, "conv_id long, path array<binary>, words array<int>")
 
 
 def ends(convs: DataFrame) -> DataFrame:
@@ -128,11 +130,7 @@ def prefix_trie(turns: DataFrame, convs: DataFrame | None = None, capacity: int
     over the subtree) and ends_sha256 (of the ids of conversations that end there).
     """
     ship_package(turns.sparkSession)
-    found = paths(turns)
-    if convs is not None:
-        blank = convs.filter("conv_id is not null").select(F.col("conv_id").cast("long")).distinct().join(turns.select("conv_id").distinct(), "conv_id", "left_anti")
-        found = found.unionByName(blank.select("conv_id", F.array().cast("array<binary>").alias("path"), F.array().cast("array<int>").alias("words")))
-    found = written(found.withColumn("end", F.coalesce(F.try_element_at("path", F.lit(-1)), F.lit(ROOT))))
+    found = written(paths(turns, convs).withColumn("end", F.coalesce(F.try_element_at("path", F.lit(-1)), F.lit(ROOT))))
     same = written(found.groupBy("end").agg(F.count("*").alias("n"), F.min("conv_id").alias("conv_id"), F.first("path").alias("path"), F.first("words").alias("words")))
 
     # heads: the root, and every prefix that more different conversations share than a container holds
