@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ from strata.session import ship_package
 
 #: Similarity of linked sets, as a fraction.
 NEAR = (3, 4)
-#: Of the shingles that many texts share, the commonest are known to all tasks, for the order of lists.
-COMMON_SHINGLES = 200_000
+#: Of the shingles with long lists, the commonest are known to all tasks, for the order of lists.
+COMMON_SHINGLES = 500_000
 #: Lists of up to so many entries give all their pairs at once.
 SHORT_LIST = 8
 
@@ -59,30 +60,53 @@ def bits_apart(x: bytes, y: bytes) -> int:
     return int(np.bitwise_count(np.bitwise_xor.reduce(np.concatenate([x, y]).reshape(-1, n), 0)).sum())
 
 
-def survey(docs: DataFrame, n: int) -> DataFrame:
-    """One row per document (doc_id, n_shingles, node: hash of its set, sketch), and rows
-    (shingle, seen) for shingles that several different texts of a batch share."""
+def shingle_keys(flat: np.ndarray, parts: int) -> np.ndarray:
+    """Short names of shingles for counting them: the part that a shingle is dealt to, and half of its bits.
+    Shingles that share a name only share their place in the order of lists."""
+    return (flat >> np.uint64(32)).astype(np.int64) * parts + (flat % np.uint64(parts)).astype(np.int64)
+
+
+def survey(docs: DataFrame, n: int, parts: int) -> DataFrame:
+    """One row per document (doc_id, n_shingles, node: hash of its set, sketch), and rows (part, halves)
+    with the shingles of the different texts of a batch, dealt to ``parts``: the half of each that names it there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "node", "sketch", "shingle", "seen"]
-        kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 2
+        names = ["doc_id", "n_shingles", "node", "sketch", "part", "halves"]
+        kinds = [pa.int64()] * 3 + [pa.binary(), pa.int32(), pa.binary()]
         for batch in slices(batches):
             flat, at, node = shingle_sets(batch["text"], n)
             size = np.diff(at)
             _, first = np.unique(node, return_index=True)
-            shingle, seen = np.unique(flat[ranges(at[first], size[first])], return_counts=True)
-            shingle, seen = shingle[seen > 2], seen[seen > 2]
-            for columns in ([batch["doc_id"], size, node.view(np.int64), sketches(flat, size), None, None],
-                            [None, None, None, None, shingle.view(np.int64), seen]):
-                rows = len(size) if columns[0] is not None else len(seen)
+            key = shingle_keys(flat[ranges(at[first], size[first])], parts)
+            part, half = key % parts, key // parts
+            order = np.lexsort((half, part))
+            part, which = np.unique(part[order], return_index=True)
+            packed = [zstandard.compress(np.diff(x, prepend=0).astype(np.uint32).tobytes(), 1) for x in np.split(half[order], which[1:])][:len(part)]
+            for columns in ([batch["doc_id"], size, node.view(np.int64), sketches(flat, size), None, None], [None, None, None, None, part, packed]):
+                rows = len(size) if columns[0] is not None else len(part)
                 yield pa.RecordBatch.from_arrays([pa.nulls(rows, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, shingle long, seen long")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, node long, sketch binary, part int, halves binary")
+
+
+def long_lists(seen: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the shingles that more different texts have than a short list holds, ascending, and how many have them."""
+
+    def run(table: pa.Table) -> pa.Table:
+        halves = [np.cumsum(np.frombuffer(zstandard.decompress(x.as_py()), np.uint32), dtype=np.int64) for x in table["halves"]]
+        half, n = np.unique(np.concatenate(halves), return_counts=True)
+        some = n > SHORT_LIST
+        return pa.table({"key": half[some] * parts + table["part"][0].as_py(), "seen": n[some]})
+
+    found = seen.filter("part is not null").select("part", "halves").groupBy("part").applyInArrow(run, "key long, seen long")
+    common = found.orderBy(F.desc("seen"), "key").limit(COMMON_SHINGLES).toArrow().sort_by("key")
+    return common["key"].to_numpy(), common["seen"].to_numpy()
 
 
 def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, parts: int) -> DataFrame:
     """Entries of the short inverted lists: packed arrays of (shingle, node, size, place),
-    dealt to ``parts`` by shingle. ``place`` counts from the rarest shingle of a set."""
+    dealt to ``parts`` by shingle. ``place`` counts from the rarest shingle of a set, as far as
+    ``seen``, the lengths of the lists of ``common`` shingles, tells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -93,8 +117,9 @@ def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, p
             owner = np.repeat(np.arange(len(size)), size)
             length = np.zeros(len(flat), np.int64)
             if len(common):
-                known = np.minimum(np.searchsorted(common, flat), len(common) - 1)
-                length = np.where(common[known] == flat, seen[known], 0)
+                key = shingle_keys(flat, parts)
+                known = np.minimum(np.searchsorted(common, key), len(common) - 1)
+                length = np.where(common[known] == key, seen[known], 0)
             order = np.lexsort((flat, length, owner))
             place = np.arange(len(flat)) - np.repeat(np.cumsum(size) - size, size)
             short = place < np.repeat(size - _enough(size, -(-size * NEAR[0] // NEAR[1])) + 1, size)
@@ -104,7 +129,7 @@ def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, p
             part, which = np.unique(part[order], return_index=True)
             entries = np.rec.fromarrays([flat[order], place[order].astype(np.int32), node[owner[order]], size[owner[order]].astype(np.int32)], ENTRY)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(part), pa.array([e.tobytes() for e in np.split(entries, which[1:])], pa.binary())], ["part", "entries"])
+                [pa.array(part), pa.array([e.tobytes() for e in np.split(entries, which[1:])][:len(part)], pa.binary())], ["part", "entries"])
 
     return docs.mapInArrow(run, "part int, entries binary")
 
@@ -190,7 +215,8 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     Returns doc_id, n_shingles and component_id, the smallest id that links reach.
     Texts link at a Jaccard similarity of 3/4 or more of their distinct ``n``-word
     shingles. Null texts and texts without words have no shingles and link with
-    nothing. Further columns play no part.
+    nothing. Rows without an id link no others; they belong to the group of a row with the same
+    set, if there is one, and else have no component_id. Further columns play no part.
 
     A set in long lists is first compared with one of the lists' first entries. Only
     entries that this leaves in different groups are then compared with each other, so a
@@ -199,16 +225,13 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    seen = stored(survey(docs, n))
-    info = seen.filter("node is not null").select("doc_id", "n_shingles", "node", "sketch")
-    common = (seen.filter("shingle is not null").groupBy("shingle").agg(F.sum("seen").alias("seen"))
-              .orderBy(F.desc("seen"), "shingle").limit(COMMON_SHINGLES).toArrow())
-    shingle, times = (common[c].to_numpy() for c in ("shingle", "seen"))
-    order = np.argsort(shingle.view(np.uint64))
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lists = short_lists(docs, n, shingle.view(np.uint64)[order], times[order], parts)
+    seen = stored(survey(docs, n, parts))
+    info = seen.filter("node is not null").select("doc_id", "n_shingles", "node", "sketch")
+    docs = docs.filter("doc_id is not null")
+    lists = short_lists(docs, n, *long_lists(seen, parts), parts)
     found = stored(lists.groupBy("part").applyInArrow(merge_lists, "shingle long, a long, b long, size int, place int"))
-    nodes = stored(info.filter("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("node", "first.*"))
+    nodes = stored(info.filter("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("first")).select("node", "first.*"))
 
     # of the first entries that a set meets in long lists, the likeliest original is enough to begin with
     star = found.filter("b is not null and place is not null").groupBy("b").agg(F.min(F.struct("place", "a"))["a"].alias("a"))

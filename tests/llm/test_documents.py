@@ -65,6 +65,24 @@ def test_near_duplicate_groups(docs):
     assert ngram_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (5, text), (6, text), (7, text + " end"), (None, "all alone here"), (None, None), (8, "")]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in got.collect()) == [(0, 0), (0, 0), (0, 5), (5, 5), (6, 5), (7, 5), (8, 8)]
+
+
+def test_passages_that_many_texts_share(spark):
+    """Texts that share most of a passage, but never enough to link."""
+    passage = [f"p{i}" for i in range(70)]
+    texts = [" ".join(passage + [f"own{d}x{i}" for i in range(30)]) for d in range(300)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    seen = ngram_join.survey(frame, 5, 16)
+    key, n = ngram_join.long_lists(seen, 16)
+    assert len(key) == 66 and set(n) == {300}
+    assert all(r.component_id == r.doc_id for r in ngram_join.near_duplicates(frame).collect())
+
+
 def test_repeated_spans(docs):
     k, first = 13, {}
     words = {d: WORD.findall(t or "") for d, t in made_up()}
