@@ -70,10 +70,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
         most_copies: float = 2.0) -> DataFrame:
     """How often the mix takes each document of ``docs`` (doc_id, source, text).
 
-    Returns doc_id, size (words), source_size, target and copies. A source whose
+    Returns doc_id, source, size (words), source_size, target and copies. A source whose
     target exceeds its size gives every document once (or more) and the rest by
     threshold. Null and empty texts have size 0; a null source is a source of its
-    own; rows with the same id share their fate; an empty table gives no rows.
+    own; rows with the same id and source share their fate, also those without an id; an empty
+    table gives no rows; further columns play no part.
     """
     sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                                F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - HASH_BITS).alias("h")))
@@ -86,7 +87,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     plan = stored(targets.alias("t").join(limits.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
                   .select("t.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(0)).alias("threshold")))
     return (sized.alias("d").join(small_side(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .select("doc_id", "size", "source_size", "target",
+            .select("doc_id", "d.source", "size", "source_size", "target",
                     (F.col("whole") + (F.col("h") < F.col("threshold")).cast("long")).alias("copies")))
 
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import documents, stored
+from strata.llm.common import documents, release_memory, stored
 from strata.llm.words import ALNUM, ranges, slices, split_words
 from strata.session import ship_package
 
@@ -301,6 +301,8 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     share = np.array([sizes.get(i, 0) / max(1, taken[i]) for i in (0, 1)])[label.astype(int)]
     model = Model(vocabulary, weight, unit_rows(counts, weight), label, share, rows["doc_id"].to_numpy(), settings.neighbours)
     model.calibrate()
+    sent.destroy()
+    release_memory()
     return model
 
 

@@ -9,6 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from strata.llm.common import release_memory
+
 #: Which UTF-8 bytes belong to a word: all but ASCII white space ...
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[0x20, *range(0x09, 0x0E)]] = False
@@ -23,7 +25,8 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` again, in pieces whose texts hold about ``most_bytes``; a longer text stands alone."""
+    """The rows of ``batches`` again, in pieces whose texts hold about ``most_bytes``; a longer text stands alone.
+    At the end, memory goes back to the system: a Python worker lives on for the next stages."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
@@ -32,6 +35,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes:
             until = max(until, at + 1)
             yield batch.slice(at, until - at)
             at = until
+    release_memory()
 
 
 def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
