@@ -2,7 +2,9 @@
 leaks, mix the sources to their target weights, and write token ids.
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the one before
-it kept. All but the last return the columns of ``docs``.
+it kept. All but the last return the columns of ``docs``, whatever further ones there are. Stages
+judge documents by their id: rows with the same id share their fate, and rows without one are
+never dropped as toxic, repeated or leaked. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import mixing, ngram_join, phrase_index, token_files, toxicity
-from strata.llm.common import documents, small_side, stored
+from strata.llm.common import documents, release_memory, small_side, stored
 from strata.session import checkpoint_dir
 
 
@@ -26,8 +28,10 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half."""
     model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scores = toxicity.score(docs.select("doc_id", "text"), model)
-    return _without(docs, scores.filter(F.col("score") >= 0.5))
+    toxic = stored(toxicity.score(docs.select("doc_id", "text"), model).filter(F.col("score") >= 0.5).select("doc_id"))
+    del model
+    release_memory()
+    return _without(docs, toxic)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,9 +47,10 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    copies = stored(mixing.mix(docs).filter("copies > 0").select("doc_id", "copies"))
-    taken = docs.join(small_side(copies), "doc_id")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    copies = mixing.mix(docs.select("doc_id", "source", "text")).filter("copies > 0").select("doc_id", "source", "copies").distinct()
+    each = stored(copies.select("doc_id", "source", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc_id", "source"))
+    same = [F.col(f"d.{name}").eqNullSafe(F.col(f"c.{name}")) for name in ("doc_id", "source")]
+    return docs.alias("d").join(small_side(each).alias("c"), same).select("d.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
