@@ -126,6 +126,14 @@ class NaturalSpline:
                 cols.append(d(j) - dlast)
         return [c.alias(n) for c, n in zip(cols, names)]
 
+    def values(self, x: np.ndarray) -> np.ndarray:
+        """The same basis for an array, a column each."""
+        width = self.knots[-1] - self.knots[0] or 1.0
+        t, k = (x - self.knots[0]) / width, (np.array(self.knots) - self.knots[0]) / width
+        cube = np.maximum(t[:, None] - k, 0) ** 3
+        d = (cube[:, :-1] - cube[:, -1:]) / (k[-1] - k[:-1])
+        return np.column_stack([t, d[:, :-1] - d[:, -1:]]) if len(k) > 2 else t[:, None]
+
 
 def spline_knots(boundary: tuple[float, float], interior: Sequence[float]) -> list[float]:
     ks = sorted(set([float(boundary[0]), *[float(v) for v in interior], float(boundary[1])]))

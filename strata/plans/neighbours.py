@@ -8,6 +8,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,10 +19,12 @@ from strata.functions.kernels import KERNELS, U_MAX, U_MIN, clamp_u, kernel_weig
 from strata.operators import metrics as M
 from strata.operators.features import correlation_filter_plan, fit_scaler, pairwise_correlations
 from strata.operators.logistic import fit_logistic
-from strata.operators.moments import collect_moments
+from strata.operators.moments import Moments, collect_moments
 from strata.operators.neighbors import gower_impute, knn_join as grid_knn, pairs_within
 from strata.operators.splits import hash_split, modulo_split, repeated_vfold
+from strata.operators.tiles import nearest_by_fold
 from strata.plans.common import B, D, I, L, S, schema, small_frame
+from strata.session import checkpoint_dir, saved
 from strata.sources.governance import INDICATORS, LOGISTIC_PREDICTORS, RANKS, governance_rows
 
 SEED = 1561
@@ -124,63 +129,76 @@ def _fold_table(train: DataFrame, seed) -> DataFrame:
     return f.select("unit_id", "repeat", "fold")
 
 
-def _resample_frames(train: DataFrame, folds: DataFrame, cols: Sequence[str], payload: Sequence[str]):
-    """Analysis and assessment rows of each of the 30 resamples, with the
-    predictors standardised on that resample's analysis rows. Per-fold
-    moments merged on the driver give every analysis mean and sd, which are
-    broadcast as a table of one row per resample."""
-    base = train.join(folds, "unit_id").persist()
-    parts = collect_moments(base, list(cols), ["repeat", "fold"])
-    stats = []
-    for r in range(1, 4):
-        for f in range(1, 11):
-            others = [m for (rr, ff), m in parts.items() if rr == r and ff != f]
-            mm = others[0]
-            for o in others[1:]:
-                mm = mm.merge(o)
-            sd = np.sqrt(np.diag(mm.cross) / (mm.n - 1))
-            stats.append((r, f, (r - 1) * 10 + f, *[float(x) for x in mm.mean], *[float(x) for x in sd]))
-    st_schema = schema(("repeat", I), ("_f", I), ("resample_id", I),
-                       *[(f"_m{i}", D) for i in range(len(cols))], *[(f"_s{i}", D) for i in range(len(cols))])
-    st = small_frame(train.sparkSession, stats, st_schema)
-    z = [((F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")).alias(f"z_{c}") for i, c in enumerate(cols)]
-    ana = base.join(F.broadcast(st), "repeat").filter(F.col("fold") != F.col("_f")).select(
-        "resample_id", "unit_id", *z, *payload)
-    ass = base.join(F.broadcast(st), "repeat").filter(F.col("fold") == F.col("_f")).select(
-        "resample_id", "unit_id", *z, *payload)
-    return ana, ass, [f"z_{c}" for c in cols]
-
-
-def knn_class_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accuracy and kappa per (resample, k, power): one neighbour search per
-    power at the largest k, every smaller k reusing those neighbours."""
-    split = _label_split(spark, data_dir)
-    train = split.filter("is_train")
-    folds = _fold_table(train, FOLD_SEED)
-    ana, ass, feats = _resample_frames(train, folds, RANKS, ["label"])
-    kmax = max(K_GRID)
-    truth = ass.select("resample_id", "unit_id", F.col("label").alias("truth"))
-    nb = grid_knn(ass.drop("label"), ana, feats, kmax, power=POWERS, group_cols=["resample_id"], payload=["label"])
-    votes = _vote_many(nb, K_GRID, len(feats), ["resample_id", "power"]).join(truth, ["resample_id", "unit_id"])
-    cells = M.confusion_cells(votes, "pred_class", "truth", EVENT, ["resample_id", "k", "power"])
+def _analysis_scales(parts: dict, cols: Sequence[str]) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray]]:
+    """Mean and deviation of the analysis rows of each (repeat, fold), from the moments of all folds."""
+    scales = {}
+    for repeat, fold in parts:
+        rest = Moments.combine([m for (r, f), m in parts.items() if r == repeat and f != fold])
+        scales[repeat, fold] = rest.mean, np.sqrt(np.diag(rest.cross) / max(rest.n - 1, 1))
+    return {key: (mean, np.where(sd > 0, sd, 1.0)) for key, (mean, sd) in scales.items()}
+
+
+def _votes(ks: Sequence[int], dim: int):
+    """For each query with its neighbours ``near`` (value 1: Democracy) the weighted share of Democracy for every k in ``ks``, as an array."""
+    table = np.zeros((max(ks), len(ks)))
+    for j, k in enumerate(ks):
+        table[:k, j] = optimal_weights(k, dim)
+
+    def run(batches):
+        for batch in batches:
+            near = batch["near"]
+            size = pc.list_value_length(near).to_numpy()
+            row = np.repeat(np.arange(len(size)), size)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
+            label = np.zeros((len(size), len(table)))
+            label[row, place] = np.asarray(pc.struct_field(pc.list_flatten(near), "value"))
+            there = np.zeros_like(label)
+            there[row, place] = 1
+            share = np.round(label @ table / np.maximum(there @ table, 1e-300), 12)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, share.size + 1, len(ks), dtype=np.int32)), pa.array(share.ravel()))
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("id", "repeat", "fold", "power")), lists], ["id", "repeat", "fold", "power", "shares"])
+
+    return run
+
+
+VOTES = "id long, repeat int, fold int, power int, shares array<double>"
+
+
+def _tune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of every (k, power) on every fold of the training rows, in one neighbour search."""
+    train = saved(_label_split(spark, data_dir).filter("is_train").select("unit_id", "label", *RANKS))
+    folds = _fold_table(train, FOLD_SEED).select("unit_id", (F.col("repeat") - 1).alias("repeat"), (F.col("fold") - 1).alias("fold"))
+    base = saved(train.join(folds, "unit_id"))
+    scales = _analysis_scales(collect_moments(base, RANKS, ["repeat", "fold"]), RANKS)
+    is_event = (F.col("label") == EVENT).cast("double")
+    ref = base.groupBy("unit_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("repeat", "fold"))), lambda x: x["fold"]).alias("folds"))
+    ref = train.join(ref, "unit_id").select(F.col("unit_id").alias("id"), "folds", is_event.alias("value"), *RANKS)
+    query = base.select(F.col("unit_id").alias("id"), "repeat", "fold", F.explode(F.array(*map(F.lit, POWERS))).alias("power"), *RANKS)
+    near = nearest_by_fold(query, ref, RANKS, max(K_GRID), scales)
+    shares = near.mapInArrow(_votes(K_GRID, len(RANKS)), VOTES).join(train.select(F.col("unit_id").alias("id"), "label"), "id")
+    each = shares.select("repeat", "fold", "power", "label", F.posexplode("shares").alias("i", "share"))
+    each = each.withColumn("said", F.when(F.col("share") >= 0.5, DEMOCRACY_LEVELS[0]).otherwise(DEMOCRACY_LEVELS[1]))
+    cells = M.confusion_cells(each, "said", "label", EVENT, ["repeat", "fold", "power", "i"])
     cols = M.class_metric_columns()
-    return cells.select("resample_id", "k", "power", cols["accuracy"].alias("accuracy"), cols["kap"].alias("kap"))
+    return cells.select(F.get(F.array(*map(F.lit, K_GRID)), F.col("i")).alias("k"), "power", (F.col("repeat") + 1).alias("repeat"), "fold",
+                        F.col("n").cast("long"), cols["accuracy"].alias("accuracy"), cols["kap"].alias("kappa"))
 
 
-def _vote_many(nb: DataFrame, ks: Sequence[int], dim: int, group_cols: Sequence[str]) -> DataFrame:
-    """Optimal-weight votes for several k in one pass: each neighbour row is
-    expanded to the candidate k values that include it (a fan-out bounded by
-    the number of candidates) and the weights are looked up by (k, rank)."""
-    table = {k * 1000 + i + 1: w for k in ks for i, w in enumerate(optimal_weights(k, dim))}
-    wmap = F.create_map(*[x for kk, w in table.items() for x in (F.lit(kk), F.lit(w))])
-    karr = F.array(*[F.lit(k) for k in ks])
-    ex = nb.select(*group_cols, "unit_id", "rank", "label",
-                   F.explode(F.filter(karr, lambda k: k >= F.col("rank"))).alias("k"))
-    wexpr = wmap[F.col("k") * 1000 + F.col("rank")]
-    s = ex.groupBy(*group_cols, "unit_id", "k").agg(
-        F.sum(F.when(F.col("label") == EVENT, wexpr).otherwise(0.0)).alias("_wd"), F.sum(wexpr).alias("_wt"))
-    return s.select(*group_cols, "unit_id", "k",
-                    F.when(F.col("_wd") >= F.col("_wt") - F.col("_wd"), F.lit("Democracy")).otherwise(F.lit("Other")).alias("pred_class"))
+def democracy_knn_tuning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and kappa of every candidate (k, power) on each held-out fold.
+
+    The run is kept as a table in the shared checkpoint folder, under a name made from the input's
+    files, sizes and times. Curve, choice, refit and calibration all read it, so the
+    classifier is tuned once for each state of the input.
+    """
+    files = spark.read.parquet(f"{data_dir.rstrip('/')}/governance.parquet").select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.md5(F.to_json(F.array_sort(F.collect_list(F.struct("*"))))).alias("state")).first().state
+    path = f"{checkpoint_dir(spark)}/democracy-knn-run-{state}"
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:  # not tuned yet
+        _tune(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _curve(per_fold: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -194,7 +212,8 @@ def _curve(per_fold: DataFrame, params: Sequence[str], metrics: Sequence[str]) -
 
 def tuning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cross-validated accuracy and kappa per (k, power)."""
-    out = _curve(knn_class_tuning(spark, data_dir), ["k", "power"], ["accuracy", "kap"])
+    run = democracy_knn_tuning_run(spark, data_dir).withColumn("resample_id", F.col("repeat") * 10 + F.col("fold")).withColumnRenamed("kappa", "kap")
+    out = _curve(run, ["k", "power"], ["accuracy", "kap"])
     return out.select(F.col("k").cast("int"), F.col("power").cast("int"), "metric", "mean", "n_folds", "std_err")
 
 
@@ -211,16 +230,23 @@ def select_best(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [(k, p, m)], schema(("k", I), ("power", I), ("mean", D)))
 
 
+def _refit(spark: SparkSession, data_dir: str, k: int, power: int) -> DataFrame:
+    """Test rows with their label and the weighted share of Democracy among their k nearest training rows."""
+    split = saved(_label_split(spark, data_dir).select(F.col("unit_id").alias("id"), "label", "is_train", *RANKS))
+    train, test = split.filter("is_train"), split.filter(~F.col("is_train"))
+    all_rows = collect_moments(train, RANKS)[()]
+    sd = np.sqrt(np.diag(all_rows.cross) / max(all_rows.n - 1, 1))
+    scales = {(0, 0): (all_rows.mean, np.where(sd > 0, sd, 1.0))}
+    ref = train.select("id", F.array(F.lit(-1)).alias("folds"), (F.col("label") == EVENT).cast("double").alias("value"), *RANKS)
+    near = nearest_by_fold(test.select("id", F.lit(0).alias("repeat"), F.lit(0).alias("fold"), F.lit(power).alias("power"), *RANKS), ref, RANKS, k, scales)
+    share = near.mapInArrow(_votes([k], len(RANKS)), VOTES).select("id", F.get("shares", F.lit(0)).alias("share"))
+    return share.join(test.select("id", F.col("label").alias("truth")), "id")
+
+
 def democracy_knn_tuned_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    curve = tuning_curve(spark, data_dir).persist()
+    curve = tuning_curve(spark, data_dir)
     k, p, _ = _best(curve)
-    split = _label_split(spark, data_dir).persist()
-    scaler = fit_scaler(split.filter("is_train"), RANKS)
-    scaled = split.select("*", *[scaler.expr(c).alias(f"z_{c}") for c in RANKS])
-    feats = [f"z_{c}" for c in RANKS]
-    train, test = scaled.filter("is_train"), scaled.filter(~F.col("is_train"))
-    nb = grid_knn(test.drop("label"), train, feats, k, power=p, payload=["label"])
-    pred = _vote(nb, k, len(feats)).join(test.select("unit_id", F.col("label").alias("truth")), "unit_id")
+    pred = _refit(spark, data_dir, k, p).withColumn("pred_class", F.when(F.col("share") >= 0.5, DEMOCRACY_LEVELS[0]).otherwise(DEMOCRACY_LEVELS[1]))
     cm = M.confusion_matrix(pred, "pred_class", "truth", DEMOCRACY_LEVELS)
     cells = M.confusion_cells(pred, "pred_class", "truth", EVENT)
     summary = M.classification_summary(cells, ["accuracy", "kap", "sens", "spec", "ppv", "npv", "mcc", "j_index",
@@ -229,6 +255,18 @@ def democracy_knn_tuned_outputs(spark: SparkSession, data_dir: str) -> dict[str,
     return {"result": result, "tuning": curve, "summary": summary}
 
 
+def democracy_knn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often test rows are democracies, by ten bins of the share that the tuned classifier predicts."""
+    k, p, _ = _best(tuning_curve(spark, data_dir))
+    rows = _refit(spark, data_dir, k, p)
+    bin_of = F.least(F.floor(F.round("share", 9) * 10) + 1, F.lit(10)).cast("int")
+    found = rows.groupBy(bin_of.alias("bin")).agg(F.count("*").alias("n"), F.avg("share").alias("mean_predicted"),
+                                                  F.avg((F.col("truth") == EVENT).cast("double")).alias("observed_share"))
+    bins = spark.range(1, 11).select(F.col("id").cast("int").alias("bin"))
+    return bins.join(found, "bin", "left").select("bin", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean_predicted", "observed_share",
+                                                  F.lit(k).alias("best_k"), F.lit(p).alias("best_power"))
+
+
 def democracy_knn_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out confusion matrix of the tuned weighted kNN democracy classifier."""
     return democracy_knn_tuned_outputs(spark, data_dir)["result"]

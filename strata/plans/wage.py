@@ -20,7 +20,7 @@ from strata.operators.quantiles import exact_quantiles, quantile_values
 from strata.operators.splits import hash_split, modulo_split, quartile_strata
 from strata.plans.common import D, L, S, schema, small_frame
 from strata.sources.tables import read_table
-from strata.sources.wage import current_wage_rows, load_wage_survey as _load_wage, write_current_table
+from strata.sources.wage import current_wage_rows, load_wage_survey as _load_wage, newest_first, raw_deliveries, write_current_table
 from strata.sources.wellbeing import wellbeing_rows
 
 WAGE_SEED = 1671
@@ -268,7 +268,8 @@ EDU_TERMS = [f"edu{d}" for d in EDU_DIGITS]
 def _edu_rows(spark, data_dir) -> DataFrame:
     """Modelling rows with the education digit (rows without one dropped) and
     its indicators (digit 1 is the baseline)."""
-    rows = _modelling_rows(spark, data_dir).withColumn("edu", education_digit("education"))
+    rows = raw_deliveries(spark, data_dir).groupBy("resp_id").agg(F.max(newest_first()).alias("row")).select("resp_id", "row.*")
+    rows = rows.filter("wage is not null and age is not null").withColumn("edu", education_digit("education"))
     rows = rows.filter(F.col("edu").isNotNull())
     return rows.select("*", *[(F.col("edu") == d).cast("double").alias(n) for d, n in zip(EDU_DIGITS, EDU_TERMS)])
 
@@ -438,7 +439,8 @@ def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
                     vals.append(rsq)
             results[(da, dy)] = (float(np.mean(vals)) if vals else None, len(vals))
     valid = [c for c in results if results[c][0] is not None]
-    best = max(valid, key=lambda c: (results[c][0], -c[0], -c[1])) if valid else None
+    # models that are the same up to repeated knots can differ in the last digits
+    best = max(valid, key=lambda c: (round(results[c][0], 12), -c[0], -c[1])) if valid else None
     test_rsq = None
     if best is not None:
         age, year, an, yn = _spline_design(train, *best)

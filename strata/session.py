@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "strata") -> SparkSession:
@@ -47,6 +47,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder; later steps and lost executors read it back."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 _SHIPPED: set[str] = set()
 
 

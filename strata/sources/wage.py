@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import canonical_education, nan_to_null
@@ -18,6 +18,12 @@ OUTPUT_COLUMNS = [
 _ORDER_FIELDS = ["received_ts", "wage", "interview_ts"]
 
 
+def newest_first() -> Column:
+    """A modelling row's fields, comparing greater for the delivery that is current: the latest
+    receipt, then the larger wage, age, year and education text (NULL lowest)."""
+    return F.struct("received_ts", "wage", "age", "year", "education")
+
+
 def latest_per_respondent(df: DataFrame) -> DataFrame:
     """Keep, per resp_id, the delivery that is current.
 
