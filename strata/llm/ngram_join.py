@@ -73,15 +73,16 @@ def survey(docs: DataFrame, n: int, parts: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "node", "sketch", "part", "halves"]
         kinds = [pa.int64()] * 3 + [pa.binary(), pa.int32(), pa.binary()]
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=4 << 20):
             flat, at, node = shingle_sets(batch["text"], n)
             size = np.diff(at)
             _, first = np.unique(node, return_index=True)
-            key = shingle_keys(flat[ranges(at[first], size[first])], parts)
-            part, half = key % parts, key // parts
-            order = np.lexsort((half, part))
-            part, which = np.unique(part[order], return_index=True)
-            packed = [zstandard.compress(np.diff(x, prepend=0).astype(np.uint32).tobytes(), 1) for x in np.split(half[order], which[1:])][:len(part)]
+            dealt = flat[ranges(at[first], size[first])]
+            dealt = np.sort((dealt % np.uint64(parts) << np.uint64(32)) | (dealt >> np.uint64(32)))
+            part = (dealt >> np.uint64(32)).astype(np.int32)
+            which = np.flatnonzero(np.append(True, part[1:] != part[:-1])) if len(part) else np.zeros(0, np.int64)
+            packed = [zstandard.compress(np.diff(x.astype(np.uint32), prepend=np.uint32(0)).tobytes(), 1) for x in np.split(dealt, which[1:])][:len(which)]
+            part = part[which]
             for columns in ([batch["doc_id"], size, node.view(np.int64), sketches(flat, size), None, None], [None, None, None, None, part, packed]):
                 rows = len(size) if columns[0] is not None else len(part)
                 yield pa.RecordBatch.from_arrays([pa.nulls(rows, k) if c is None else pa.array(c, k) for c, k in zip(columns, kinds)], names)
@@ -109,7 +110,7 @@ def short_lists(docs: DataFrame, n: int, common: np.ndarray, seen: np.ndarray, p
     ``seen``, the lengths of the lists of ``common`` shingles, tells."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=4 << 20):
             flat, at, node = shingle_sets(batch["text"], n)
             size = np.diff(at)
             _, first = np.unique(node, return_index=True)

@@ -39,7 +39,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=4 << 20):
             words, starts = split_words(batch["text"], ALNUM, lower=True)
             coded = words.dictionary_encode()
             codes = coded.indices.to_numpy()

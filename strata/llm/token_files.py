@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, dictionary:
         fs, path = _open(folder)
         name, part, out, before = f"{uuid.uuid4().hex}.tokens", TaskContext.get().partitionId(), None, 0
         try:
-            for batch in slices(batches):
+            for batch in slices(batches, most_bytes=4 << 20):
                 if out is None:
                     out = fs.open_output_stream(f"{path}/{name}")
                     out.write(MAGIC + digest)

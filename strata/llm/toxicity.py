@@ -30,7 +30,7 @@ BLOCK = 64
 #: A term that more than one in so many examples has is kept in the matrix.
 COMMON = 16
 #: Entries of the index that are looked at in one go.
-PIECE = 2_000_000
+PIECE = 500_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ class Rows:
 
     def numbers(self) -> np.ndarray:
         """The row of each entry."""
-        return np.repeat(np.arange(len(self)), np.diff(self.starts))
+        return np.repeat(np.arange(len(self), dtype=np.int32), np.diff(self.starts))
 
     def take(self, order: np.ndarray) -> Rows:
         size = np.diff(self.starts)[order]
@@ -95,7 +95,7 @@ def unit_rows(counts: Rows, weight: np.ndarray) -> Rows:
     """Term counts as weighted vectors of length 1; terms without weight are left out."""
     some = weight[counts.terms] > 0
     row, terms = counts.numbers()[some], counts.terms[some]
-    x = (1 + np.log(counts.values[some])) * weight[terms]
+    x = (1 + np.log(counts.values[some].astype(np.float32))) * weight.astype(np.float32)[terms]
     length = np.sqrt(np.bincount(row, x * x, len(counts)))
     return Rows(np.searchsorted(row, np.arange(len(counts) + 1)), terms, (x / length[row]).astype(np.float32))
 
@@ -169,11 +169,15 @@ class Model:
         new = np.ones(len(term), bool)
         new[1:] = (term[1:] != term[:-1]) | (example[1:] // BLOCK != example[:-1] // BLOCK)
         first = np.flatnonzero(new)
-        self.postings_at = np.append(first, len(term))
-        self.block = example[first] // BLOCK
+        self.postings_at = np.append(first, len(term)).astype(np.int32)
+        self.block = (example[first] // BLOCK).astype(np.int32)
         self.largest = np.maximum.reduceat(self.posting, first) if len(first) else self.posting
         self.entries_at = np.searchsorted(term[first], np.arange(len(self.weight) + 1))
 
+    def __getstate__(self) -> dict:
+        """What tasks need for scoring: all but the vectors that the index was made from."""
+        return {name: value for name, value in vars(self).items() if name != "vectors"}
+
     def nearest(self, x: Rows, skip: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Similarity and number of each row's nearest examples; ties go to the smaller number. ``skip``: an example that a row can't have."""
         best, which = np.zeros((len(x), self.neighbours), np.float64), np.full((len(x), self.neighbours), -1)
@@ -295,11 +299,13 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     rows = (examples.select(F.col("doc_id").cast("long"), "toxic", "text")
             .mapInArrow(counted, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow())
     starts = np.append(0, np.cumsum(pc.list_value_length(rows["terms"]).to_numpy(), dtype=np.int64))
-    counts = Rows(starts, *(pc.list_flatten(rows[name]).to_numpy().astype(np.int64) for name in ("terms", "counts")))
+    vectors = unit_rows(Rows(starts, *(pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))), weight)
+    rows = rows.select(["doc_id", "toxic"])
+    release_memory()
     label = rows["toxic"].to_numpy().astype(float)
     taken = np.bincount(label.astype(int), minlength=2)
     share = np.array([sizes.get(i, 0) / max(1, taken[i]) for i in (0, 1)])[label.astype(int)]
-    model = Model(vocabulary, weight, unit_rows(counts, weight), label, share, rows["doc_id"].to_numpy(), settings.neighbours)
+    model = Model(vocabulary, weight, vectors, label, share, rows["doc_id"].to_numpy(), settings.neighbours)
     model.calibrate()
     sent.destroy()
     release_memory()
@@ -321,7 +327,7 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=4 << 20):
             value, near, which = sent.value.score(batch["text"])
             some = which >= 0
             at = pa.array(np.append(0, np.cumsum(some.sum(1))).astype(np.int32))

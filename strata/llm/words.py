@@ -26,7 +26,8 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` again, in pieces whose texts hold about ``most_bytes``; a longer text stands alone.
-    At the end, memory goes back to the system: a Python worker lives on for the next stages."""
+    Before and after, free memory goes back to the system: a Python worker lives on for the next stages."""
+    release_memory()
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
