@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,8 +48,9 @@ def written(df: DataFrame) -> DataFrame:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. The C library keeps what large arrays held,
-    which a driver that goes on for hours would carry along."""
+    """Give freed memory back to the system. Arrow and the C library keep what large arrays
+    held, which a process that goes on for hours would carry along."""
+    pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     if trim:
         trim(0)
