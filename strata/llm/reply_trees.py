@@ -29,12 +29,14 @@ def unescape(text: Column) -> Column:
 
 def _ancestors(messages: DataFrame) -> list[DataFrame]:
     """Tables of (tree, node, up, total, depth): table k reaches 2 ** k messages up,
-    or to the root, where ``up`` is null. ``total`` sums the scores on the way."""
+    or to the root, where ``up`` is null. ``total`` sums the scores on the way. In the last
+    table only messages on or below a circle still have ``up``: no way to a root is longer than its tree."""
+    longest = messages.groupBy("tree").count().agg(F.max("count")).first()[0] or 0
     known = messages.select("tree", F.col("node").alias("up"), F.lit(True).alias("known"))
     start = messages.select("tree", "node", F.col("parent").alias("up"), F.col("score").alias("total"), F.lit(1).alias("depth"))
     start = start.join(known, ["tree", "up"], "left").withColumn("up", F.when(F.col("known"), F.col("up"))).drop("known")
     tables = [stored(start.select("tree", "node", "up", "total", "depth"))]
-    while tables[-1].filter("up is not null").limit(1).count():
+    while 2 ** (len(tables) - 1) < longest and tables[-1].filter("up is not null").limit(1).count():
         low = tables[-1]
         high = low.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"),
                           F.col("depth").alias("depth2"))
@@ -50,7 +52,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     the messages between node and leaf."""
     reach = _ancestors(messages)
     parents = reach[0].filter("up is not null").select("tree", F.col("up").alias("node")).distinct()
-    leaves = reach[-1].join(parents, ["tree", "node"], "left_anti")
+    leaves = reach[-1].filter("up is null").join(parents, ["tree", "node"], "left_anti")
     by_score = Window.partitionBy("tree").orderBy(F.desc(F.col("total") / F.col("depth")), "node")
     paths = (leaves.withColumn("branch", F.row_number().over(by_score)).filter(F.col("branch") <= branches)
              .select("tree", "branch", "node", F.lit(0).cast("long").alias("back")))
@@ -68,8 +70,9 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
 
     Returns tree, branch, formatted and loss_spans, the (start, length) in code points
     of each escaped text of role ``learn``. Null texts and roles are empty, a null score
-    is 0, a parent that isn't in the tree counts as none. Node ids are unique in a tree
-    and replies form no circle. Messages without tree or node belong to no tree.
+    is 0, a parent that isn't in the tree counts as none. Node ids are unique in a tree.
+    Messages that answer each other in a circle, and replies to them, have no beginning and are in no
+    branch. Messages without tree or node belong to no tree.
     """
     known = messages.filter("tree is not null and node is not null")
     ids = known.select("tree", "node", "parent", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))

@@ -24,3 +24,10 @@ def test_all_branches_and_long_chains(spark):
     turns = {r.branch: [t.text for t in r.t] for r in out.select("branch", reply_trees.read_turns(F.col("formatted")).alias("t")).collect()}
     assert turns == {1: ["0", "1", "2", "3", "side"], 2: [str(i) for i in range(37)]}
     assert reply_trees.format_trees(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_circles_have_no_branch(spark):
+    rows = [(1, 1, 2, "user", "a", 0.0), (1, 2, 1, "user", "b", 0.0), (1, 3, 2, "user", "below", 9.0), (1, 4, None, "user", "root", 0.0),
+            (1, 5, 4, "user", "leaf", 0.0), (2, 1, 1, "user", "answers itself", 0.0)]
+    out = reply_trees.format_trees(spark.createDataFrame(rows, SCHEMA), branches=5)
+    assert [[t.text for t in r.t] for r in out.select(reply_trees.read_turns(F.col("formatted")).alias("t")).collect()] == [["root", "leaf"]]
