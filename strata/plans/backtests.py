@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import education_digit
-from strata.operators.features import NaturalSpline, spline_knots
+from strata.operators.cells import counted_moments, counted_spline
 from strata.operators.linear import ols_from_moments
 from strata.operators.metrics import regression_aggregates
 from strata.operators.moments import Moments, collect_moments
@@ -38,28 +38,17 @@ def respondent_states(deliveries: DataFrame) -> DataFrame:
         "resp_id", "since", "until", "last", "row.*")
 
 
-def counted_quantiles(values: np.ndarray, counts: np.ndarray, probs: list[float]) -> list[float]:
-    """Quantiles, linearly interpolated, of values that occur ``counts`` times."""
-    order = np.argsort(values)
-    until = np.cumsum(counts[order])
-    at = np.array(probs) * (until[-1] - 1)
-    low, high = (values[order][np.searchsorted(until, side, "right")] for side in (np.floor(at), np.ceil(at)))
-    return (low + (at - np.floor(at)) * (high - low)).tolist()
-
-
 def _year_model(cells: pd.DataFrame, year: int) -> dict[tuple[int, int], float | None]:
     """Predicted wage in ``year`` for each education level of ``cells`` (edu, age, year, n, wage) and each age; None without a unique fit."""
     levels = sorted(cells.edu.unique())
-    spline = NaturalSpline(spline_knots(*(lambda q: ((q[0], q[-1]), q[1:-1]))(counted_quantiles(cells.age.to_numpy(float), cells.n.to_numpy(), [i / 5 for i in range(6)]))))
+    spline = counted_spline(cells.age, cells.n, 5)
 
     def design(edu: np.ndarray, age: np.ndarray, when: np.ndarray) -> np.ndarray:
         linear = [when.astype(float)] if cells.year.nunique() > 1 else []
         return np.column_stack([*[(edu == level).astype(float) for level in levels[1:]], *linear, spline.values(age.astype(float))])
 
     x = np.column_stack([cells.wage, design(cells.edu.to_numpy(), cells.age.to_numpy(), cells.year.to_numpy())])
-    n = cells.n.to_numpy(float)
-    mean = n @ x / n.sum()
-    fit = ols_from_moments(Moments(n.sum(), mean, ((x - mean) * n[:, None]).T @ (x - mean)), [str(i) for i in range(x.shape[1] - 1)])
+    fit = ols_from_moments(counted_moments(x, cells.n.to_numpy(float)), [str(i) for i in range(x.shape[1] - 1)])
     edu, age = (a.ravel() for a in np.meshgrid(levels, AGES))
     unique = len(fit.kept) == x.shape[1] - 1
     wage = fit.intercept + design(edu, age, np.full(len(age), year)) @ np.nan_to_num(fit.coef)

@@ -8,17 +8,21 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cleaning import education_digit
+from strata.operators.cells import counted_cells, counted_moments, counted_spline, own_coefficients
 from strata.operators.features import NaturalSpline, fit_orthogonal_poly, spline_knots
-from strata.operators.linear import COEF_SCHEMA, fit_linear_cols, grouped_ols
+from strata.operators.linear import COEF_SCHEMA, fit_linear_cols, grouped_ols, ols_from_moments
 from strata.operators.metrics import long_format, regression_aggregates
+from strata.operators.pls import held_out_fit
 from strata.operators.profile import _grid_density, silverman_bandwidth
 from strata.operators.quantiles import exact_quantiles, quantile_values
-from strata.operators.splits import hash_split, modulo_split, quartile_strata
-from strata.plans.common import D, L, S, schema, small_frame
+from strata.operators.splits import hash_split, modulo_split, quartile_strata, repeated_vfold
+from strata.plans.common import B, D, I, L, S, schema, small_frame
+from strata.session import saved, ship_package
 from strata.sources.tables import read_table
 from strata.sources.wage import current_wage_rows, load_wage_survey as _load_wage, newest_first, raw_deliveries, write_current_table
 from strata.sources.wellbeing import wellbeing_rows
@@ -263,19 +267,20 @@ def wage_cubic_polynomial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EDU_DIGITS = [2, 3, 4, 5]
 EDU_TERMS = [f"edu{d}" for d in EDU_DIGITS]
+# What the models with education see of a respondent.
+MODEL_CELL = ["edu", "age", "year"]
 
 
-def _edu_rows(spark, data_dir) -> DataFrame:
-    """Modelling rows with the education digit (rows without one dropped) and
-    its indicators (digit 1 is the baseline)."""
-    rows = raw_deliveries(spark, data_dir).groupBy("resp_id").agg(F.max(newest_first()).alias("row")).select("resp_id", "row.*")
+def _edu_rows(spark, data_dir, *carried: str) -> DataFrame:
+    """Modelling rows with the education digit (rows without one dropped),
+    its indicators (digit 1 is the baseline) and the columns ``carried`` along."""
+    rows = raw_deliveries(spark, data_dir).groupBy("resp_id").agg(F.max(newest_first(*carried)).alias("row")).select("resp_id", "row.*")
     rows = rows.filter("wage is not null and age is not null").withColumn("edu", education_digit("education"))
     rows = rows.filter(F.col("edu").isNotNull())
     return rows.select("*", *[(F.col("edu") == d).cast("double").alias(n) for d, n in zip(EDU_DIGITS, EDU_TERMS)])
 
 
-def _edu_split(spark, data_dir) -> DataFrame:
-    rows = _edu_rows(spark, data_dir)
+def _edu_split(rows: DataFrame) -> DataFrame:
     return hash_split(quartile_strata(rows, "wage"), WAGE_SEED, "resp_id", 0.75, ["stratum"])
 
 
@@ -288,7 +293,7 @@ def _spline_design(train: DataFrame, df_age: int, df_year: int):
 
 
 def wage_additive_model_outputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    split = _edu_split(spark, data_dir).persist()
+    split = _edu_split(_edu_rows(spark, data_dir)).persist()
     train = split.filter("is_train")
     age, year, an, yn = _spline_design(train, 5, 1)
     feats = split.select("*", *age.exprs(F.col("age"), an), *year.exprs(F.col("year"), yn)).persist()
@@ -327,137 +332,89 @@ def wage_additive_model(spark: SparkSession, data_dir: str) -> DataFrame:
 SPLINE_DFS = [1, 2, 3, 4, 5]
 
 
-def _union_probs(dfs) -> list[float]:
-    return sorted({j / d for d in dfs for j in range(0, d + 1)})
-
-
-def _spline_columns(var: str, union: list[float], dfs: list[int]) -> tuple[list, dict[int, list[str]]]:
-    """Per-row natural-spline basis columns of ``var`` for every df in ``dfs``,
-    from per-resample knot columns ``<var>_k<i>`` (the quantiles in ``union``)
-    and boundary columns ``<var>_lo``/``<var>_w``. The columns are linear beyond
-    the boundary because each has the last knot below it taken off. A repeated
-    knot makes two equal columns and a knot on the boundary a zero column; the
-    least-squares solve drops both as aliased, which is the same as dropping the knot."""
-    idx = {round(u, 12): i for i, u in enumerate(union)}
-    t = (F.col(var).cast("double") - F.col(f"{var}_lo")) / F.col(f"{var}_w")
-    cols = [t.alias(f"{var}_t")]
-    names = {}
-
-    def kn(p):
-        return F.col(f"{var}_k{idx[round(p, 12)]}")
-
-    def pos3(e):
-        return F.pow(F.greatest(e, F.lit(0.0)), 3)
-
-    for d in dfs:
-        names[d] = [f"{var}_t"]
-        if d < 2:
-            continue
-        top = kn(1.0)
-
-        def dj(p):
-            """NULL for a knot on the boundary."""
-            den = top - kn(p)
-            return F.when(den > 0, (pos3(t - kn(p)) - pos3(t - top)) / den)
-
-        last = F.coalesce(*[dj(j / d) for j in reversed(range(d))])
-        for j in range(0, d - 1):
-            nm = f"{var}_d{d}_{j}"
-            cols.append(F.coalesce(dj(j / d) - last, F.lit(0.0)).alias(nm))
-            names[d].append(nm)
-    return cols, names
+def _rsq_on_held_out(fitted: pd.DataFrame, held: pd.DataFrame, candidates: list[tuple[int, int]]) -> list[float | None]:
+    """For each (df of age, df of year), rsq on the rows behind ``held`` of the model learned from those behind ``fitted``."""
+    both = pd.concat([fitted, held])
+    columns = [both.wage, *[(both.edu == d).astype(float) for d in EDU_DIGITS]]
+    places = {}
+    for var, dfs in zip(["age", "year"], zip(*candidates)):
+        for df in sorted(set(dfs)):
+            basis = counted_spline(fitted[var], fitted.n, df).values(both[var].to_numpy(float))
+            places[var, df] = range(len(columns), len(columns) + basis.shape[1])
+            columns += list(basis.T)
+    x, size = np.column_stack(columns), len(fitted)
+    learned = counted_moments(x[:size], fitted.n.to_numpy(float), fitted.within.sum())
+    judged = counted_moments(x[size:], held.n.to_numpy(float), held.within.sum())
+    out = []
+    for df_age, df_year in candidates:
+        used = [*range(len(EDU_DIGITS) + 1), *places["age", df_age], *places["year", df_year]]
+        fit = ols_from_moments(learned.subset(used), [str(i) for i in used[1:]])
+        out.append(held_out_fit(judged.subset(used), fit.intercept, np.nan_to_num(fit.coef))[0])
+    return out
 
 
 def wage_spline_tuned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degrees of freedom of age and year splines chosen by 3 x 10-fold CV.
 
-    Knots depend on each analysis set, so every resample gets its own
-    boundary and quantile knots (distributed exact quantiles grouped by
-    resample), broadcast as a table of one row per resample. Every row
-    carries the basis columns of all five df of each variable, so one grouped
-    moments aggregate over (resample, analysis/assessment) serves all 25
-    candidates: each candidate's moments are a sub-block, its fit and
-    held-out rsq come from those small matrices.
+    Rows are counted by repeat, fold, education, age and year. All candidates are fitted to all
+    resamples from these cells, so no training row is copied for a resample.
     """
-    from strata.operators.linear import ols_from_moments
-    from strata.operators.moments import Moments, collect_moments
-    from strata.operators.pls import held_out_fit
-    from strata.operators.splits import repeated_vfold
-
-    split = _edu_split(spark, data_dir).persist()
-    train = split.filter("is_train")
-    folds = repeated_vfold(train.select("resp_id", "wage", "age", "year", *EDU_TERMS), 20, "resp_id", 10, 3)
-    folds = folds.withColumn("resample_id", ((F.col("repeat") - 1) * 10).cast("int")).persist()
-    # Analysis rows of resample (r, f): rows of repeat r outside fold f.
-    ana = folds.select("*", F.explode(F.filter(F.sequence(F.lit(1), F.lit(10)), lambda f: f != F.col("fold"))).alias("_f"))
-    ana = ana.withColumn("resample_id", F.col("resample_id") + F.col("_f")).drop("_f")
-    ass = folds.withColumn("resample_id", F.col("resample_id") + F.col("fold"))
-    union = _union_probs(SPLINE_DFS)
-    knots = {}
-    for var in ("age", "year"):
-        q = exact_quantiles(ana, var, union, ["resample_id"]).collect()
-        for r in q:
-            knots.setdefault((int(r["resample_id"]), var), {})[round(r["p"], 12)] = float(r["q"])
-    kn_rows = []
-    for rid in sorted({k[0] for k in knots}):
-        row = [rid]
-        for var in ("age", "year"):
-            kb = knots[(rid, var)]
-            lo, hi = kb[0.0], kb[1.0]
-            width = hi - lo if hi > lo else 1.0
-            row += [lo, width] + [(kb[round(u, 12)] - lo) / width for u in union]
-        kn_rows.append(tuple(row))
-    fields = [("resample_id", "int")]
-    for var in ("age", "year"):
-        fields += [(f"{var}_lo", "double"), (f"{var}_w", "double")] + [(f"{var}_k{i}", "double") for i in range(len(union))]
-    kn = spark.createDataFrame(kn_rows, ", ".join(f"{n} {t}" for n, t in fields))
-    age_cols, age_names = _spline_columns("age", union, SPLINE_DFS)
-    year_cols, year_names = _spline_columns("year", union, SPLINE_DFS)
-
-    def basis(df):
-        return df.join(F.broadcast(kn), "resample_id").select("resample_id", "wage", *EDU_TERMS, *age_cols, *year_cols)
-
-    all_cols = ["wage", *EDU_TERMS]
-    for nm in [*[n for d in SPLINE_DFS for n in age_names[d]], *[n for d in SPLINE_DFS for n in year_names[d]]]:
-        if nm not in all_cols:
-            all_cols.append(nm)
-    both = basis(ana).withColumn("_role", F.lit(0)).unionByName(basis(ass).withColumn("_role", F.lit(1)))
-    mom = collect_moments(both, all_cols, ["resample_id", "_role"])
-    pos = {c: i for i, c in enumerate(all_cols)}
-    results = {}
-    for da in SPLINE_DFS:
-        for dy in SPLINE_DFS:
-            sel = [pos[c] for c in ["wage", *EDU_TERMS, *age_names[da], *year_names[dy]]]
-            vals = []
-            for rid in sorted({k[0] for k in mom}):
-                a_m, h_m = mom.get((rid, 0)), mom.get((rid, 1))
-                if a_m is None or h_m is None:
-                    continue
-                fit = ols_from_moments(a_m.subset(sel), [f"c{i}" for i in range(len(sel) - 1)])
-                rsq, _ = held_out_fit(h_m.subset(sel), fit.intercept, np.nan_to_num(fit.coef))
-                if rsq is not None:
-                    vals.append(rsq)
-            results[(da, dy)] = (float(np.mean(vals)) if vals else None, len(vals))
-    valid = [c for c in results if results[c][0] is not None]
+    split = saved(_edu_split(_edu_rows(spark, data_dir)).select("resp_id", "wage", "is_train", *MODEL_CELL))
+    folds = repeated_vfold(split.filter("is_train").drop("is_train"), 20, "resp_id", 10, 3)
+    cells = counted_cells(folds, ["repeat", "fold", *MODEL_CELL], "wage").toPandas()
+    candidates = [(a, y) for a in SPLINE_DFS for y in SPLINE_DFS]
+    scores = []
+    for (repeat, fold), held in cells.groupby(["repeat", "fold"]):
+        fitted = cells[(cells.repeat == repeat) & (cells.fold != fold)]
+        if len(fitted):
+            scores.append(_rsq_on_held_out(fitted, held, candidates))
+    found = [[s for s in own if s is not None] for own in zip(*scores)] or [[] for _ in candidates]
+    means = {c: float(np.mean(own)) if own else None for c, own in zip(candidates, found)}
     # models that are the same up to repeated knots can differ in the last digits
-    best = max(valid, key=lambda c: (round(results[c][0], 12), -c[0], -c[1])) if valid else None
-    test_rsq = None
-    if best is not None:
-        age, year, an, yn = _spline_design(train, *best)
-        feats = split.select("*", *age.exprs(F.col("age"), an), *year.exprs(F.col("year"), yn))
-        terms = [*EDU_TERMS, *an, *yn]
-        fit = fit_linear_cols(feats.filter("is_train"), "wage", terms)
-        m = feats.filter(~F.col("is_train")).withColumn("pred", fit.prediction()).agg(
-            *regression_aggregates("wage", "pred")).collect()[0]
-        test_rsq = m["rsq"]
-    rows = [(da, dy, results[(da, dy)][0], results[(da, dy)][1], (da, dy) == best,
-             test_rsq if (da, dy) == best else None) for da in SPLINE_DFS for dy in SPLINE_DFS]
-    from strata.plans.common import B, I
-
+    best = max((c for c in candidates if means[c] is not None), key=lambda c: (round(means[c], 12), -c[0], -c[1]), default=None)
+    test = counted_cells(split.filter("not is_train"), MODEL_CELL, "wage").toPandas()
+    test_rsq = _rsq_on_held_out(cells[cells.repeat == 1], test, [best])[0] if best and len(test) else None
+    rows = [(*c, means[c], len(own), c == best, test_rsq if c == best else None) for c, own in zip(candidates, found)]
     return small_frame(spark, rows, schema(("df_age", I), ("df_year", I), ("mean_rsq", D), ("n_folds", L),
                                            ("is_best", B), ("test_rsq", D)))
 
 
+def _age_coefficients(cells: pd.DataFrame, spline: NaturalSpline) -> np.ndarray | None:
+    """The age spline's coefficients beside education and linear year; None if they are not unique."""
+    others = np.column_stack([cells.year, *[cells.edu == d for d in sorted(cells.edu.unique())[1:]]]).astype(float)
+    return own_coefficients(spline.values(cells.age.to_numpy(float)), others, cells.wage.to_numpy(), cells.n.to_numpy())
+
+
+def wage_area_spline_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How wage depends on age in each survey area, next to the profile of all areas together.
+
+    Each area has its own additive model (education, linear year, age spline) with knots common to all. Both effects
+    are centred over the area's training rows. Where the data do not determine the spline, for instance with fewer
+    different ages than it needs, the effect is NULL. An area's rows are counted by education, age and year before
+    they meet in one task.
+    """
+    train = _edu_split(_edu_rows(spark, data_dir, "area_code").filter(F.col("age").between(15, 99))).filter("is_train")
+    cells = saved(counted_cells(train, ["area_code", *MODEL_CELL], "wage"))
+    total = F.sum("n").alias("n")
+    pooled = cells.groupBy(*MODEL_CELL).agg(total, (F.sum(F.col("n") * F.col("wage")) / F.sum("n")).alias("wage")).toPandas()
+    result = "area_code string, x double, effect double, pooled_effect double, n long"
+    if pooled.empty:
+        return spark.createDataFrame([], result)
+    spline = counted_spline(pooled.age, pooled.n, 5)
+    overall = _age_coefficients(pooled, spline)
+    ship_package(spark)
+
+    def effects(area: pd.DataFrame) -> pd.DataFrame:
+        own = _age_coefficients(area, spline)
+        ages = area.groupby("age", as_index=False).n.sum()
+        curve, n = spline.values(ages.age.to_numpy(float)), ages.n.sum()
+        curve = curve - ages.n.to_numpy() @ curve / n
+        values = [[None] * len(ages) if b is None else curve @ b for b in (own, overall)]
+        return pd.DataFrame({"area_code": area.area_code.iloc[0], "x": ages.age.astype(float), "effect": values[0], "pooled_effect": values[1], "n": n})
+
+    return cells.groupBy("area_code").applyInPandas(effects, result)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CURRENT_RESPONDENTS = """

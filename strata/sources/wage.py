@@ -18,10 +18,10 @@ OUTPUT_COLUMNS = [
 _ORDER_FIELDS = ["received_ts", "wage", "interview_ts"]
 
 
-def newest_first() -> Column:
+def newest_first(*carried: str) -> Column:
     """A modelling row's fields, comparing greater for the delivery that is current: the latest
-    receipt, then the larger wage, age, year and education text (NULL lowest)."""
-    return F.struct("received_ts", "wage", "age", "year", "education")
+    receipt, then the larger wage, age, year and education text (NULL lowest), then the columns ``carried`` along."""
+    return F.struct("received_ts", "wage", "age", "year", "education", *carried)
 
 
 def latest_per_respondent(df: DataFrame) -> DataFrame:
