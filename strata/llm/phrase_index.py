@@ -23,7 +23,7 @@ from strata.llm.common import documents
 from strata.llm.words import ALNUM, ranges, slices, split_words
 from strata.session import checkpoint_dir, ship_package
 
-SEGMENT_SCHEMA = "doc_ids array<long>, starts array<long>, terms array<string>, counts array<int>, positions binary"
+SEGMENT_SCHEMA = "segment string, doc_ids array<long>, starts array<long>, terms array<string>, counts array<int>, positions binary"
 MATCH = "array<struct<item_id:string,start:long,end:long,exact:boolean>>"
 #: Phrases looked up in one pass over the index.
 BLOCK_PHRASES = 200_000
@@ -48,8 +48,8 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             lists = [pa.ListArray.from_arrays([0, len(x)], x if isinstance(x, pa.Array) else pa.array(x)) for x in (
                 row["doc_ids"], row["starts"], row["terms"].cast(pa.string()), row["counts"])]
             order = np.argsort(codes, kind="stable").astype("<i4")
-            yield pa.RecordBatch.from_arrays([*lists, pa.array([order.tobytes()], pa.binary())],
-                                             ["doc_ids", "starts", "terms", "counts", "positions"])
+            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([order.tobytes()], pa.binary())],
+                                             ["segment", "doc_ids", "starts", "terms", "counts", "positions"])
 
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
@@ -158,17 +158,20 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 0)
                     segment = {k: batch[k][i].values for k in ("terms", "counts", "starts", "doc_ids")}
                     segment |= {k: segment[k].to_numpy() for k in ("counts", "starts")}
                     segment["positions"] = np.frombuffer(batch["positions"][i].as_py(), "<i4")
-                    yield _matches(segment, find_in_segment(segment, wanted, frequency, block, slack), size, ids)
+                    found = _matches(segment, find_in_segment(segment, wanted, frequency, block, slack), size, ids)
+                    place = pa.array(np.arange(found.num_rows))
+                    yield found.append_column("segment", pa.repeat(batch["segment"][i], found.num_rows)).append_column("place", place)
 
-        parts.append(index.mapInArrow(find, f"doc_id long, n_words long, matches {MATCH}"))
+        parts.append(index.mapInArrow(find, f"doc_id long, n_words long, matches {MATCH}, segment string, place long"))
     if not parts:
         one = index.select(F.explode(F.arrays_zip("doc_ids", "starts", F.slice("starts", 2, F.size("doc_ids")).alias("ends"))).alias("d"))
         return one.filter("d.doc_ids is not null").select(
             F.col("d.doc_ids").alias("doc_id"), (F.col("d.ends") - F.col("d.starts")).alias("n_words"), F.array().cast(MATCH).alias("matches"))
     if len(parts) == 1:
-        return parts[0]
-    return (reduce(DataFrame.unionByName, parts).groupBy("doc_id", "n_words")
-            .agg(F.flatten(F.collect_list("matches")).alias("matches")))
+        return parts[0].drop("segment", "place")
+    # a row is known by its place in the index: equal rows stay apart
+    return (reduce(DataFrame.unionByName, parts).groupBy("segment", "place", "doc_id", "n_words")
+            .agg(F.flatten(F.collect_list("matches")).alias("matches")).drop("segment", "place"))
 
 
 def _matches(segment: dict, found: pd.DataFrame, size: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
@@ -188,10 +191,11 @@ def _matches(segment: dict, found: pd.DataFrame, size: np.ndarray, ids: np.ndarr
     return pa.RecordBatch.from_arrays([segment["doc_ids"], pa.array(np.diff(starts)), matches], ["doc_id", "n_words", "matches"])
 
 
-def leaks(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
+def leaks(docs: DataFrame, items: DataFrame, length: int = 10, slack: int = 0) -> DataFrame:
     """Words of each document of ``docs`` (doc_id, text) that stand in a passage of ``items`` (item_id, text).
 
-    Returns doc_id, n_words, n_hit and items, the sorted ids of the items found. Null
+    Returns doc_id, n_words, n_hit, items, the sorted ids of the items found, and near_items, those
+    found only with words up to ``slack`` places off (never counted as hit). Null
     and empty texts have no words; repeated rows are repeated in the result; without
     items nothing is hit; further columns of either table play no part.
     """
@@ -201,12 +205,15 @@ def leaks(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     covered = F.aggregate(spans, start, lambda a, s: F.struct(
         F.greatest(a["until"], s["end"]).alias("until"),
         (a["n"] + F.greatest(F.lit(0).cast("long"), s["end"] - F.greatest(a["until"], s["start"]))).alias("n")))["n"]
-    items_found = F.array_sort(F.array_distinct(F.transform(F.filter("matches", lambda m: m["exact"]), lambda m: m["item_id"])))
-    return search(index, items, length).select("doc_id", "n_words", covered.alias("n_hit"), items_found.alias("items"))
+    exact = F.transform(F.filter("matches", lambda m: m["exact"]), lambda m: m["item_id"])
+    near = F.transform(F.filter("matches", lambda m: ~m["exact"]), lambda m: m["item_id"])
+    return search(index, items, length, slack).select(
+        "doc_id", "n_words", covered.alias("n_hit"), F.array_sort(F.array_distinct(exact)).alias("items"),
+        F.array_sort(F.array_except(near, exact)).alias("near_items"))
 
 
 def corpus_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark passages of ten words or more in the corpus, per document."""
-    found = leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    """Benchmark passages of ten words or more in the corpus, per document, and items that are there but for a word put in or left out."""
+    found = leaks(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), slack=1)
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "near_items")

@@ -137,6 +137,42 @@ def test_near_phrases(spark, tmp_path):
     assert {r.doc_id: [m.exact for m in r.matches] for r in found.collect()} == {1: [True], 2: [False], 3: [], 4: []}
 
 
+def test_repeated_rows_keep_their_own_matches(spark, monkeypatch):
+    rows = [(1, "one two three"), (1, "one two three"), (1, "one two four"), (None, "four"), (2, None), (2, None)]
+    items = spark.createDataFrame([(1, "one two"), (2, "three"), (3, "four")], "item_id int, text string")
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    whole = sorted(map(str, phrase_index.leaks(frame, items).collect()))
+    monkeypatch.setattr(phrase_index, "BLOCK_PHRASES", 1)
+    assert sorted(map(str, phrase_index.leaks(frame, items).collect())) == whole and len(whole) == len(rows)
+
+
+def test_near_items_against_all_windows(spark):
+    """Passages with words put in, left out or exchanged, made up for the test."""
+    rng = random.Random(5)
+    item = [f"w{i}" for i in range(14)]
+    texts = {}
+    for d in range(60):
+        words = list(item)
+        for _ in range(d % 4):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = [f"z{rng.randrange(3)}"] * rng.randrange(2)
+        texts[d] = ["z0"] * rng.randrange(4) + words + ["z1"] * rng.randrange(3)
+    frame = spark.createDataFrame([(d, " ".join(w)) for d, w in texts.items()], "doc_id long, text string")
+    found = phrase_index.leaks(frame, spark.createDataFrame([(1, " ".join(item))], "item_id int, text string"), slack=1)
+    got = {r.doc_id: (r["items"], r.near_items) for r in found.collect()}
+    everywhere = collections.Counter(w for words in texts.values() for w in words)
+    for d, words in texts.items():
+        exact = near = False
+        for i in range(len(item) - 9):
+            phrase = item[i:i + 10]
+            rarest = min(range(10), key=lambda k: everywhere[phrase[k]])
+            for start in [at - rarest for at, w in enumerate(words) if w == phrase[rarest]]:
+                exact |= start >= 0 and words[start:start + 10] == phrase
+                near |= all(w in words[max(0, start + k - 1):max(0, start + k + 2)] for k, w in enumerate(phrase))
+        assert got[d] == (["1"] if exact else [], ["1"] if near and not exact else []), words
+    assert {bool(n) for _, n in got.values()} == {True, False}
+
+
 def test_token_files_give_back_what_the_tokenizer_says(docs):
     from tokenizers import Tokenizer
 
