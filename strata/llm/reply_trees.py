@@ -40,9 +40,11 @@ def _ancestors(messages: DataFrame) -> list[DataFrame]:
         low = tables[-1]
         high = low.select("tree", F.col("node").alias("up"), F.col("up").alias("up2"), F.col("total").alias("total2"),
                           F.col("depth").alias("depth2"))
-        tables.append(stored(low.join(high, ["tree", "up"], "left").select(
-            "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"))))
+        # messages that have reached their root stay as they are
+        further = low.filter("up is not null").join(high, ["tree", "up"]).select(
+            "tree", "node", F.col("up2").alias("up"), (F.col("total") + F.col("total2")).alias("total"),
+            (F.col("depth") + F.col("depth2")).alias("depth"))
+        tables.append(stored(low.filter("up is null").unionByName(further)))
     return tables
 
 
