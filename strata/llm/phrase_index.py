@@ -27,6 +27,9 @@ SEGMENT_SCHEMA = "segment string, doc_ids array<long>, starts array<long>, terms
 MATCH = "array<struct<item_id:string,start:long,end:long,exact:boolean>>"
 #: Phrases looked up in one pass over the index.
 BLOCK_PHRASES = 200_000
+#: Segments are large rows. Parquet would gather a hundred before it first looks at their size, and
+#: its reader takes up to 4096 rows of a row group at once; so row groups end after a few.
+FEW_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.row.count.limit": 4}
 
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
@@ -51,7 +54,7 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([order.tobytes()], pa.binary())],
                                              ["segment", "doc_ids", "starts", "terms", "counts", "positions"])
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.options(**FEW_ROWS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
