@@ -15,9 +15,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.hashing import keyed_hash
+from strata.operators.rank import value_rank
+from strata.session import saved, ship_package
+
 
 @dataclass
 class Moments:
@@ -117,33 +122,50 @@ def collect_moments(
     return out
 
 
-def weighted_moments(
+def resampled_moments(
     df: DataFrame,
     cols: Sequence[str],
-    weight: str,
-    group_cols: Sequence[str],
+    seed,
+    key: str,
+    times: int,
     shift: Sequence[float],
-) -> dict[tuple, Moments]:
-    """Moments with integer frequency weights (bootstrap draw counts), from
-    weighted sums about a fixed shift (the full-data means), per group."""
+    block_rows: int = 50_000,
+) -> dict[int, Moments]:
+    """Moments of ``times`` bootstrap resamples, keyed 1..times, about a fixed shift (the full-data means).
+
+    Rows get an index 0..n-1 by ascending ``key``. Resample r makes n draws j = 0..n-1, each
+    picking index h('<seed>-<r>', j) mod n. Draws meet the rows block by block, where they are
+    counted and summed; no row is copied for a resample.
+    """
     p = len(cols)
-    w = F.col(weight).cast("double")
-    xs = [F.col(c).cast("double") - F.lit(float(s)) for c, s in zip(cols, shift)]
-    exprs = [F.sum(w).alias("_w")]
-    exprs += [F.sum(w * xs[i]).alias(f"_s{i}") for i in range(p)]
-    exprs += [F.sum(w * xs[i] * xs[j]).alias(f"_q{i}_{j}") for i in range(p) for j in range(i, p)]
-    rows = df.groupBy(*group_cols).agg(*exprs).collect()
-    out = {}
     shift = np.asarray(shift, dtype=float)
-    for r in rows:
-        n = float(r["_w"] or 0.0)
-        s = np.array([r[f"_s{i}"] or 0.0 for i in range(p)])
+    ship_package(df.sparkSession)
+    index = F.col("rk") - 1
+    rows = saved(value_rank(df, key, size_col=None).select(
+        F.floor(index / block_rows).cast("int").alias("block"), F.pmod(index, F.lit(block_rows)).cast("int").alias("place"),
+        *[F.col(c).cast("double").alias(f"x{i}") for i, c in enumerate(cols)]))
+    n = rows.count()
+    resample = F.floor(F.col("id") / n).cast("int")
+    picked = F.pmod(keyed_hash(F.concat(F.lit(f"{seed}-"), (resample + 1).cast("string")), F.pmod(F.col("id"), F.lit(n))), F.lit(n))
+    draws = df.sparkSession.range(0, n * times).select(resample.alias("resample"), picked.alias("picked")).select(
+        F.floor(F.col("picked") / block_rows).cast("int").alias("block"),
+        (F.col("resample") * block_rows + F.pmod("picked", F.lit(block_rows))).cast("int").alias("cell"))
+    pairs = [(i, j) for i in range(p) for j in range(i, p)]
+    names = ["w", *[f"s{i}" for i in range(p)], *[f"q{i}_{j}" for i, j in pairs]]
+
+    def sums(drawn: pa.Table, block: pa.Table) -> pa.Table:
+        times_drawn = np.bincount(np.asarray(drawn["cell"]), minlength=times * block_rows).reshape(times, block_rows)
+        x = np.stack([np.asarray(block[f"x{i}"]) for i in range(p)], 1) - shift
+        parts = np.column_stack([np.ones(len(x)), x, *[x[:, i] * x[:, j] for i, j in pairs]])
+        total = times_drawn[:, np.asarray(block["place"])].astype(float) @ parts
+        return pa.table([pa.array(np.arange(1, times + 1, dtype=np.int32)), *[pa.array(np.ascontiguousarray(c)) for c in total.T]], ["resample", *names])
+
+    found = draws.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(sums, "resample int, " + ", ".join(f"{c} double" for c in names))
+    out = {}
+    for r in found.groupBy("resample").agg(*[F.sum(c).alias(c) for c in names]).collect():
+        s = np.array([r[f"s{i}"] for i in range(p)])
         q = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                q[i, j] = q[j, i] = r[f"_q{i}_{j}"] or 0.0
-        if n > 0:
-            mean_shifted = s / n
-            cross = q - np.outer(s, s) / n
-            out[tuple(r[g] for g in group_cols)] = Moments(n, shift + mean_shifted, cross)
+        for i, j in pairs:
+            q[i, j] = q[j, i] = r[f"q{i}_{j}"]
+        out[r["resample"]] = Moments(r["w"], shift + s / r["w"], q - np.outer(s, s) / r["w"])
     return out

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.distributions import kolmogorov_upper, smirnov_exact_upper
 from strata.operators.linear import COEF_SCHEMA, leverage, ols_fit as fit_ols, ols_from_moments
 from strata.operators.metrics import long_format, regression_aggregates, regression_metrics as metric_table
-from strata.operators.moments import Moments, collect_moments, weighted_moments
+from strata.operators.moments import Moments, collect_moments, resampled_moments
 from strata.operators.rank import running_sums
 from strata.operators.splits import (
     bootstrap_weights, hash_split, modulo_split, monte_carlo, quartile_strata, repeated_vfold, vfold,
@@ -225,14 +225,13 @@ def loo_ols_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bootstrap_coefficients(spark: SparkSession, data_dir: str, times: int = 100) -> DataFrame:
     """Percentile intervals of the least-squares coefficients over bootstrap
-    resamples: weighted moments per resample in one aggregate, one small
+    resamples: moments per resample from counted draws, one small
     solve per resample on the driver."""
     train = modulo_train(spark, data_dir).filter("is_train").drop("is_train").persist()
     cols = [OUTCOME, *PREDICTORS]
     full = collect_moments(train, cols)[()]
     fit = ols_from_moments(full, PREDICTORS)
-    w = bootstrap_weights(train, RESAMPLE_SEED, "unit_id", times, index_by="key")
-    parts = weighted_moments(w.filter("weight > 0"), cols, "weight", ["resample_id"], list(full.mean))
+    parts = resampled_moments(train, cols, RESAMPLE_SEED, "unit_id", times, full.mean)
     terms = ["(Intercept)", *PREDICTORS]
     draws: dict[str, list[float]] = {t: [] for t in terms}
     for m in parts.values():
