@@ -112,13 +112,13 @@ def test_spline_columns_stay_natural_when_knots_meet_the_boundary(spark):
     """A third of the rows in the last year puts the last inner knot on the boundary."""
     from pyspark.sql import functions as F
 
-    from strata.plans.wage import _spline_columns
+    from strata.operators.features import NaturalSpline, spline_knots
 
-    union = [0.0, 0.25, 0.5, 0.75, 1.0]
-    rows = spark.createDataFrame([(float(x) / 20, 0.0, 1.0, 0.0, 0.3, 0.6, 1.0, 1.0) for x in range(41)],
-                                 ["v", "v_lo", "v_w", *[f"v_k{i}" for i in range(5)]])
-    columns, names = _spline_columns("v", union, [4])
+    spline = NaturalSpline(spline_knots((0.0, 1.0), [0.3, 0.6, 1.0]))
+    rows = spark.createDataFrame([(float(x) / 20,) for x in range(41)], ["v"])
+    columns = spline.exprs(F.col("v"), [f"v{i}" for i in range(spline.df)])
     got = np.array(rows.select("v", *columns).orderBy(F.col("v")).collect())
+    assert np.allclose(spline.values(got[:, 0]), got[:, 1:], atol=1e-9)
     beyond = got[got[:, 0] >= 1.0][:, 1:]
     assert np.allclose(np.diff(beyond, 2, axis=0), 0, atol=1e-9)
     assert np.linalg.matrix_rank(np.c_[np.ones(len(got)), got[:, 1:]]) == 4
