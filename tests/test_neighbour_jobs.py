@@ -1,8 +1,21 @@
 """Steps of the nearest-neighbour jobs that add up or merge what blocks of rows give."""
 
 import numpy as np
+import pyarrow as pa
 
-from strata.plans.neighbours import _neighbours
+from strata.functions.kernels import KERNELS
+from strata.plans.neighbours import _candidate_sums, _neighbours
+
+
+def test_candidate_sums_add_up_over_batches():
+    near = pa.array([[{"distance": 1.0, "id": 1, "value": 2.0}, {"distance": 2.0, "id": 2, "value": 4.0}, {"distance": 3.0, "id": 3, "value": 9.0}]] * 3)
+    names = ["repeat", "fold", "power", "truth", "near"]
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 0, 1], pa.int32()), pa.array([0, 0, 4], pa.int32()), pa.array([1, 1, 2], pa.int32()), pa.array([3.0, 5.0, 2.0]), near], names)
+    got = {(r["repeat"], r["fold"], r["power"], r["k"], r["kernel"]): r for b in _candidate_sums(2, 3)(iter([batch, batch])) for r in b.to_pylist()}
+    assert len(got) == 2 * 2 * len(KERNELS)
+    flat = got[0, 0, 1, 2, "rectangular"]
+    assert (flat["n"], flat["sse"], flat["sy"], flat["sp"]) == (4, 8, 16, 12)
+    assert got[1, 4, 2, 1, "inv"]["sse"] == 0
 
 
 def test_neighbours_of_crowded_and_far_rows(spark):
