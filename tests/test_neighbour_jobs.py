@@ -4,9 +4,23 @@ import numpy as np
 import pyarrow as pa
 
 from strata.functions.kernels import KERNELS
+from strata.operators import neighbors
 from strata.plans.neighbours import _candidate_sums, _neighbours
 
 
+def test_imputation_merges_blocks_within_few_parts(spark, monkeypatch):
+    """However small the blocks, rows are copied only once for each part of the other side."""
+    monkeypatch.setattr(neighbors, "QUERY_PARTS", 2)
+    monkeypatch.setattr(neighbors, "DONOR_PARTS", 3)
+    draw = np.random.default_rng(3)
+    rows = [(i, *(None if draw.random() < 0.3 else float(v) for v in draw.normal(size=3))) for i in range(80)]
+    df = spark.createDataFrame(rows, "unit_id long, a double, b double, c double")
+    ranges = {"a": 4.0, "b": 5.0, "c": 6.0}
+    whole, blocks = (neighbors.gower_impute(df, df, ["a", "b", "c"], ranges, query_block_rows=n, donor_block_rows=n).toPandas().set_index("unit_id").sort_index()
+                     for n in (1000, 4))
+    assert np.allclose(whole, blocks, equal_nan=True)
+
+
 def test_candidate_sums_add_up_over_batches():
     near = pa.array([[{"distance": 1.0, "id": 1, "value": 2.0}, {"distance": 2.0, "id": 2, "value": 4.0}, {"distance": 3.0, "id": 3, "value": 9.0}]] * 3)
     names = ["repeat", "fold", "power", "truth", "near"]
