@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import mixing, ngram_join, phrase_index, token_files, toxicity
-from strata.llm.common import documents, release_memory, small_side, stored
+from strata.llm.common import TEXT_ROWS, documents, release_memory, rows_at_once, small_side, stored
 from strata.session import checkpoint_dir
 
 
@@ -27,8 +27,9 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half."""
-    model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    toxic = stored(toxicity.score(docs.select("doc_id", "text"), model).filter(F.col("score") >= 0.5).select("doc_id"))
+    with rows_at_once(spark, TEXT_ROWS):
+        model = toxicity.train(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+        toxic = stored(toxicity.score(docs.select("doc_id", "text"), model).filter(F.col("score") >= 0.5).select("doc_id"))
     del model
     release_memory()
     return _without(docs, toxic)
@@ -36,7 +37,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near duplicates the document with the smallest id."""
-    return _without(docs, ngram_join.near_duplicates(docs).filter("component_id <> doc_id"))
+    with rows_at_once(spark, TEXT_ROWS):
+        return _without(docs, ngram_join.near_duplicates(docs).filter("component_id <> doc_id"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import documents
+from strata.llm.common import TEXT_ROWS, documents, rows_at_once, written
 from strata.llm.words import ALNUM, ranges, slices, split_words
 from strata.session import checkpoint_dir, ship_package
 
@@ -30,12 +30,14 @@ BLOCK_PHRASES = 200_000
 #: Segments are large rows. Parquet would gather a hundred before it first looks at their size, and
 #: its reader takes up to 4096 rows of a row group at once; so row groups end after a few.
 FEW_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.row.count.limit": 4}
+#: Segments that a task takes at once.
+SEGMENT_ROWS = 2
 
 
 def build_index(docs: DataFrame, path: str) -> DataFrame:
     """Write the index of ``docs`` (doc_id, text) to ``path`` and return it.
 
-    A segment holds about 8 MB of text, or one longer document. ``starts`` has each
+    A segment holds up to 4 MB of text, or one longer document. ``starts`` has each
     document's first position and, last, the number of words. ``positions`` holds the
     terms' ascending positions, one term after the other, as little-endian int32.
     """
@@ -54,7 +56,8 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([order.tobytes()], pa.binary())],
                                              ["segment", "doc_ids", "starts", "terms", "counts", "positions"])
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.options(**FEW_ROWS).parquet(path)
+    with rows_at_once(docs.sparkSession, TEXT_ROWS):
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.options(**FEW_ROWS).parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
@@ -149,7 +152,9 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 0)
             yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["term", "n"])
 
         frequency = np.zeros(len(terms), np.int64)
-        for term, n in index.select("terms", "counts").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+        with rows_at_once(spark, SEGMENT_ROWS):
+            counted = index.select("terms", "counts").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+        for term, n in counted:
             frequency[term] = n
         sent = spark.sparkContext.broadcast((wanted, frequency, block, np.array(ids, object)))
 
@@ -165,7 +170,9 @@ def search(index: DataFrame, items: DataFrame, length: int = 10, slack: int = 0)
                     place = pa.array(np.arange(found.num_rows))
                     yield found.append_column("segment", pa.repeat(batch["segment"][i], found.num_rows)).append_column("place", place)
 
-        parts.append(index.mapInArrow(find, f"doc_id long, n_words long, matches {MATCH}, segment string, place long"))
+        with rows_at_once(spark, SEGMENT_ROWS):
+            parts.append(written(index.mapInArrow(find, f"doc_id long, n_words long, matches {MATCH}, segment string, place long")))
+        sent.destroy()
     if not parts:
         one = index.select(F.explode(F.arrays_zip("doc_ids", "starts", F.slice("starts", 2, F.size("doc_ids")).alias("ends"))).alias("d"))
         return one.filter("d.doc_ids is not null").select(
