@@ -43,18 +43,20 @@ def build_index(docs: DataFrame, path: str) -> DataFrame:
     """
     ship_package(docs.sparkSession)
 
+    def segment(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, starts = split_words(batch["text"], ALNUM, lower=True)
+        coded = words.dictionary_encode()
+        del words
+        codes = coded.indices.to_numpy()
+        counts = np.bincount(codes, minlength=len(coded.dictionary)).astype(np.int32)
+        lists = [pa.ListArray.from_arrays([0, len(x)], x) for x in (batch["doc_id"], pa.array(starts), coded.dictionary.cast(pa.string()), pa.array(counts))]
+        order = np.argsort(codes, kind="stable").astype("<i4")
+        return pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([order.tobytes()], pa.binary())],
+                                          ["segment", "doc_ids", "starts", "terms", "counts", "positions"])
+
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, most_bytes=4 << 20):
-            words, starts = split_words(batch["text"], ALNUM, lower=True)
-            coded = words.dictionary_encode()
-            codes = coded.indices.to_numpy()
-            row = {"doc_ids": batch["doc_id"], "starts": starts, "terms": coded.dictionary,
-                   "counts": np.bincount(codes, minlength=len(coded.dictionary)).astype(np.int32)}
-            lists = [pa.ListArray.from_arrays([0, len(x)], x if isinstance(x, pa.Array) else pa.array(x)) for x in (
-                row["doc_ids"], row["starts"], row["terms"].cast(pa.string()), row["counts"])]
-            order = np.argsort(codes, kind="stable").astype("<i4")
-            yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), *lists, pa.array([order.tobytes()], pa.binary())],
-                                             ["segment", "doc_ids", "starts", "terms", "counts", "positions"])
+        # nothing of one segment but its row is held while the next is made
+        yield from map(segment, slices(batches, most_bytes=4 << 20))
 
     with rows_at_once(docs.sparkSession, TEXT_ROWS):
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(segments, SEGMENT_SCHEMA).write.options(**FEW_ROWS).parquet(path)

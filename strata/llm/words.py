@@ -43,18 +43,21 @@ def split_words(texts: pa.Array, inside: np.ndarray, lower: bool = False) -> tup
     """All words of ``texts`` in order, and where each text's words start (one more entry: their number). Null has none."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
-    data = LOWER[data] if lower else data
+    data = (texts.buffers()[2] or pa.py_buffer(b""))[ends[0]:ends[-1]].to_pybytes()
+    data = data.translate(LOWER.tobytes()) if lower else data
     ends = ends - ends[0]
-    in_word = inside[data]
+    # an array of bytes as an index would take eight times its memory
+    in_word = np.frombuffer(data.translate(inside.tobytes()), bool)
+    data = np.frombuffer(data, np.uint8)
     first = in_word.copy()
     first[1:] &= ~in_word[:-1]
     edges = ends[:-1][ends[:-1] < len(data)]
     first[edges] = in_word[edges]
-    first = np.flatnonzero(first)
+    last = in_word.copy()
+    last[:-1] &= first[1:] | ~in_word[1:]
+    first, last = np.flatnonzero(first), np.flatnonzero(last)
     kept = data[in_word]
-    before = np.cumsum(in_word, dtype=np.int64)
-    offsets = np.append(before[first] - 1, len(kept))
+    offsets = np.append(0, np.cumsum(last - first + 1))
     words = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(kept))
     return words, np.searchsorted(first, ends)
 

@@ -1,9 +1,12 @@
 import glob
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata.llm import phrase_index
+from strata.llm.words import ALNUM, split_words
 
 
 def test_index_is_stored_and_read_a_few_segments_at_a_time(spark, tmp_path):
@@ -26,3 +29,13 @@ def test_search_hands_tasks_a_few_segments_at_a_time(spark, tmp_path, monkeypatc
     assert sorted((r.doc_id, len(r.matches)) for r in found.collect()) == [(1, 1), (2, 0)]
     assert rows == [phrase_index.SEGMENT_ROWS]
     assert spark.conf.get(key) == before
+
+
+def test_splitting_takes_little_more_memory_than_the_text():
+    text = pa.array([("x" * 99 + " ") * 20_000])
+    tracemalloc.start()
+    words, starts = split_words(text, ALNUM, lower=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words) == starts[-1] == 20_000
+    assert peak < 7 * text.nbytes
